@@ -340,3 +340,47 @@ def daily_distinct_sensors_approx(readings: DataFrame, rsd: float = 0.02) -> Dat
 
 def daily_distinct_sensors_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_distinct_sensors_approx(offset_readings(spark, base_dir))
+
+
+# ------------------------------------------------------------ ingest, publish
+
+
+def ingest_traffic_lines(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Typed readings table plus a quarantine of rejected non-blank lines.
+
+    No validity rule: raw intensities are kept.  Both tables are replaced on
+    every run, so re-running on the same input gives the same tables.
+    """
+    from urbanpulse.sources.traffic import READING_COLUMNS, rejected_lines
+
+    folder = output_folder(spark, "ingest_traffic_lines", output)
+    classified = classify_traffic_lines(read_lines(spark, base_dir, "traffic_lines"), "offset")
+    write_table(classified.filter("is_reading").select(*READING_COLUMNS), f"{folder}/readings")
+    write_table(rejected_lines(classified), f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/readings")
+
+
+INGEST_TRAFFIC_LINES_SQL = TRAFFIC_READINGS_SQL
+
+
+def publish_readings(readings: DataFrame, target: str) -> DataFrame:
+    """Write readings as CSV objects with header ``sensor,time,intensity``.
+
+    ``target`` is any storage URI the session can write (``s3a://``,
+    ``hdfs://``, ``file:``).  Returns the manifest of written objects with
+    their row counts, read back from the objects themselves.
+    """
+    from urbanpulse.sources.writers import file_manifest
+
+    readings.select("sensor", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss").alias("time"), "intensity").write.mode(
+        "overwrite"
+    ).option("header", True).csv(target)
+    written = readings.sparkSession.read.option("header", True).schema("sensor string, time string, intensity bigint").csv(target)
+    return file_manifest(written)
+
+
+def publish_dataset_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the parsed traffic readings and list what was written."""
+    destination = target or f"{output_folder(spark, 'publish_traffic', None)}/dataset"
+    manifest = publish_readings(offset_readings(spark, base_dir), destination)
+    return persist(manifest, f"{destination}_manifest")
