@@ -41,11 +41,22 @@ def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
 
 
 def write_csv_with_header(df: DataFrame, path: str, header_names: Sequence[str] | None = None) -> None:
-    """CSV with a header row, no index column, nulls as empty fields."""
+    """CSV with a header row, no index column, nulls as empty fields.
+
+    Values are written as stored: Spark's default trimming of leading and
+    trailing white space on write is turned off.
+    """
     out = df
     if header_names:
         out = df.toDF(*header_names)
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def file_manifest(df_written: DataFrame) -> DataFrame:
