@@ -35,3 +35,8 @@ def local_day_of_instant(instant: Column | str, offset_seconds: int = 7200) -> C
     """
     seconds = F.unix_seconds(_col(instant)) + F.lit(offset_seconds)
     return F.dayofmonth(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")))
+
+
+def utc_date(instant: Column | str) -> Column:
+    """Calendar date of an absolute instant in UTC, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86400).cast("int"))

@@ -12,7 +12,7 @@ for export.  Flat NO2 documents are one reading each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -324,3 +324,42 @@ UNION ALL SELECT 'no2_lines', station, time, no2 FROM ({NO2_LINE_READINGS_SQL})
 UNION ALL SELECT 'no2_hourly_lines', station, time, no2 FROM ({NO2_HOURLY_READINGS_SQL})
 """
 
+
+
+# ------------------------------------------------------- first-wins upsert
+
+
+def doc_id_batches(docs: DataFrame, n_batches: int) -> list[tuple[int, Callable[[], DataFrame]]]:
+    """Split a document backlog into ``n_batches`` consecutive ``doc_id`` ranges."""
+    bounds = docs.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).first()
+    if bounds.lo is None:
+        return []
+    span = max(1, (bounds.hi - bounds.lo + n_batches) // n_batches)
+
+    def make(lo: int):
+        return lambda: docs.filter((F.col("doc_id") >= lo) & (F.col("doc_id") < lo + span))
+
+    return [(i, make(bounds.lo + i * span)) for i in range(n_batches)]
+
+
+def upsert_documents_job(
+    spark: SparkSession, base_dir: str, n_batches: int = 8, output: str | None = None
+) -> DataFrame:
+    """Merge traffic documents into a stored current-readings table, batch by batch.
+
+    Batches are consecutive ``doc_id`` ranges merged in order; each keeps the
+    first document per (sensor, instant) that no earlier batch stored.  A
+    rerun skips committed batches, and re-applying one leaves the table as
+    it was.  Returns the stored table.
+    """
+    from urbanpulse.functions.calendar import utc_date
+    from urbanpulse.streaming.first_wins import merge_batches, read_first_wins
+
+    folder = output_folder(spark, "traffic_docs_upsert", output)
+    docs = traffic_documents(spark, base_dir)
+    batches = doc_id_batches(docs, n_batches)
+    merge_batches(spark, batches, f"{folder}/current", ["sensor", "instant"], "doc_id", ["intensity"], ("date", utc_date("instant")))
+    return read_first_wins(spark, f"{folder}/current", ["sensor", "instant"], "doc_id", ["intensity"])
+
+
+UPSERT_DOCUMENTS_SQL = TRAFFIC_DOC_FIRSTS_SQL
