@@ -343,7 +343,7 @@ def doc_id_batches(docs: DataFrame, n_batches: int) -> list[tuple[int, Callable[
 
 
 def upsert_documents_job(
-    spark: SparkSession, base_dir: str, n_batches: int = 8, output: str | None = None
+    spark: SparkSession, base_dir: str, n_batches: int = 4, output: str | None = None
 ) -> DataFrame:
     """Merge traffic documents into a stored current-readings table, batch by batch.
 

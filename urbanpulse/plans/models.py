@@ -64,8 +64,9 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> tuple[Da
     ``distance`` is the Euclidean distance of the sensor's shape to its
     cluster centre.
     """
-    features = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster").fit(features)
+    # One row per sensor, read by every k-means iteration.
+    features = profiles.withColumn("features", array_to_vector("profile")).persist()
+    model = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="cluster").fit(features)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     centers_col = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])
     assigned = model.transform(features).withColumn("_c", F.element_at(centers_col, F.col("cluster") + 1))
@@ -129,7 +130,8 @@ def no2_from_traffic(traffic_readings: DataFrame, no2_readings: DataFrame, held_
     Returns ``date, hour, traffic, no2, prediction, baseline``; ``baseline``
     is the training mean of NO2, the naive forecast a model has to beat.
     """
-    features = hourly_features(traffic_readings, no2_readings)
+    # One row per hour of the month: small, and read by every fitting pass.
+    features = hourly_features(traffic_readings, no2_readings).persist()
     train, test = split_by_last_days(features, held_out_days)
     fitted = no2_model_pipeline().fit(train)
     baseline = train.agg(F.avg("no2").alias("baseline"))

@@ -54,6 +54,9 @@ def append_new_keys(
                 touched = [r[0] for r in firsts.select(bucket[0]).distinct().collect()]
                 stored = stored.filter(F.col(bucket[0]).isin(touched))
             new = firsts.join(stored.select(*keys), list(keys), "left_anti")
+        if bucket:
+            # One file per bucket and batch instead of one per bucket and task.
+            new = new.repartition(bucket[0])
         write_batch(new, root, batch_id, column, [bucket[0]] if bucket else ())
     finally:
         firsts.unpersist()
