@@ -70,7 +70,7 @@ def read_text_folder(spark: SparkSession, root: str, exclude: Iterable[str] = ()
     Files whose base name is in ``exclude`` are filtered on the file
     metadata, so they are skipped before any of their bytes are read.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(root)
     names = [n for n in exclude if n]
     if names:
         files = files.filter(~F.col("_metadata.file_name").isin(names))
