@@ -134,8 +134,9 @@ def no2_from_traffic(traffic_readings: DataFrame, no2_readings: DataFrame, held_
     features = hourly_features(traffic_readings, no2_readings).persist()
     train, test = split_by_last_days(features, held_out_days)
     fitted = no2_model_pipeline().fit(train)
-    baseline = train.agg(F.avg("no2").alias("baseline"))
-    scored = fitted.transform(test).crossJoin(F.broadcast(baseline))
+    # The baseline is one number (the training mean), attached as a literal.
+    baseline = train.agg(F.avg("no2")).first()[0]
+    scored = fitted.transform(test).withColumn("baseline", F.lit(baseline).cast("double"))
     return scored.select("date", "hour", "traffic", "no2", "prediction", "baseline")
 
 

@@ -65,6 +65,9 @@ def ingest_traffic_folder(
     return spark.read.parquet(f"{folder}/readings")
 
 
+INGEST_TRAFFIC_FOLDER_SQL = TRAFFIC_FOLDER_READINGS_SQL
+
+
 # --------------------------------------------------------------- questions
 
 

@@ -55,8 +55,9 @@ def append_new_keys(
                 stored = stored.filter(F.col(bucket[0]).isin(touched))
             new = firsts.join(stored.select(*keys), list(keys), "left_anti")
         if bucket:
-            # One file per bucket and batch instead of one per bucket and task.
-            new = new.repartition(bucket[0])
+            # Few files per bucket and batch; adaptive execution splits a bucket
+            # that holds a large share of the batch over several tasks.
+            new = new.hint("rebalance", bucket[0])
         write_batch(new, root, batch_id, column, [bucket[0]] if bucket else ())
     finally:
         firsts.unpersist()
