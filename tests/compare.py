@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -16,6 +17,8 @@ def _norm(value):
         return value
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _norm(value.item())
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:

@@ -21,6 +21,8 @@ CASES = [
     (n.weekday_profile_job, n.WEEKDAY_PROFILE_SQL),
     (w.ingest_weather_lines, w.INGEST_WEATHER_SQL),
     (w.by_wind_speed_job, w.BY_WIND_SPEED_SQL),
+    (n.station_hour_profile_job, n.STATION_HOUR_PROFILE_SQL),
+    (w.station_daily_summary_job, w.STATION_DAILY_SUMMARY_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (t.validity_summary_job, t.VALIDITY_SUMMARY_SQL),
     (t.readings_dedup_job, t.READINGS_DEDUP_SQL),
     (t.file_audit_job, t.FILE_AUDIT_SQL),
+    (t.arrival_delay_job, t.ARRIVAL_DELAY_SQL),
 ]
 
 

@@ -193,3 +193,18 @@ def weekday_profile_job(spark: SparkSession, base_dir: str, output: str | None =
 WEEKDAY_PROFILE_SQL = f"""
 SELECT weekday, avg(mean) AS mean FROM ({STATION_WEEKDAY_MEAN_SQL}) GROUP BY weekday
 """
+
+
+def station_hour_profile(readings: DataFrame) -> DataFrame:
+    """Daily NO2 shape per station: mean and count per hour of day over the month."""
+    return grouped_mean(readings.withColumn("hour", hour_of_day("time")), ["station", "hour"], "no2", count_name="n")
+
+
+def station_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_hour_profile(no2_text_readings(spark, base_dir))
+
+
+STATION_HOUR_PROFILE_SQL = f"""
+SELECT station, CAST(hour(time) AS INTEGER) AS hour, avg(no2) AS mean, count(*) AS n
+FROM ({NO2_LINE_READINGS_SQL}) GROUP BY station, hour(time)
+"""

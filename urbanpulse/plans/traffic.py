@@ -384,3 +384,49 @@ def publish_dataset_job(spark: SparkSession, base_dir: str, target: str | None =
     destination = target or f"{output_folder(spark, 'publish_traffic', None)}/dataset"
     manifest = publish_readings(offset_readings(spark, base_dir), destination)
     return persist(manifest, f"{destination}_manifest")
+
+
+# ------------------------------------------------------------ arrival delay
+
+# Snapshot files are named after the end of their interval: 2023-05-09T07H30m.csv.
+SNAPSHOT_NAME_TIME = r"(\d{4}-\d{2}-\d{2})T(\d{2})H(\d{2})m"
+
+
+def snapshot_time(file_name) -> "F.Column":
+    """The interval end encoded in a snapshot file name, or null."""
+    rebuilt = F.regexp_extract(file_name, SNAPSHOT_NAME_TIME, 1)
+    hh = F.regexp_extract(file_name, SNAPSHOT_NAME_TIME, 2)
+    mm = F.regexp_extract(file_name, SNAPSHOT_NAME_TIME, 3)
+    return F.concat(rebuilt, F.lit(" "), hh, F.lit(":"), mm, F.lit(":00")).try_cast("timestamp_ntz")
+
+
+def arrival_delay_histogram(readings: DataFrame) -> DataFrame:
+    """How late readings arrive: ``delay_hours, n``.
+
+    ``delay_hours`` is the whole number of hours (rounded down) between a
+    reading's time and the end of the snapshot interval that delivered it;
+    readings in their own interval fall in bucket 0, late ones above it.
+    The shape of the tail tells how long a streaming watermark must wait.
+    Readings in files whose name carries no time are left out.
+    """
+    delay_seconds = F.unix_timestamp(snapshot_time(F.col("file_name")).cast("timestamp")) - F.unix_timestamp(
+        F.col("time").cast("timestamp")
+    )
+    return (
+        readings.withColumn("_d", delay_seconds)
+        .filter(F.col("_d").isNotNull())
+        .groupBy(F.floor(F.col("_d") / 3600).cast("int").alias("delay_hours"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def arrival_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrival_delay_histogram(offset_readings(spark, base_dir))
+
+
+ARRIVAL_DELAY_SQL = f"""
+SELECT CAST(floor(epoch(ft - time) / 3600) AS INTEGER) AS delay_hours, count(*) AS n FROM (
+  SELECT time, try_strptime(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}H\\d{{2}}m)', 1), '%Y-%m-%dT%HH%Mm') AS ft
+  FROM ({TRAFFIC_READINGS_SQL})
+) WHERE ft IS NOT NULL GROUP BY 1
+"""

@@ -15,6 +15,9 @@ from urbanpulse.functions import decimal_number, field, is_blank, split_fields,
 
 ROW_COLUMNS = ["file_name", "line_no", "temperature", "pressure", "wind_max"]
 
+# An observation date: 2023-05-01.
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+
 
 def classify_weather_lines(lines: DataFrame) -> DataFrame:
     parts = split_fields("line", "\t")
@@ -24,6 +27,8 @@ def classify_weather_lines(lines: DataFrame) -> DataFrame:
         whole_number(field(parts, 3)).alias("temperature"),
         whole_number(field(parts, 5)).alias("pressure"),
         decimal_number(field(parts, 9)).alias("wind_max"),
+        field(parts, 0).alias("station"),
+        F.when(field(parts, 1).rlike(DATE_PATTERN), field(parts, 1).try_cast("date")).alias("date"),
     )
     ok = (
         (F.col("_n") >= 10)
@@ -32,7 +37,7 @@ def classify_weather_lines(lines: DataFrame) -> DataFrame:
         & F.col("wind_max").isNotNull()
     )
     return parsed.select(
-        "file_name", "line_no", "line", "temperature", "pressure", "wind_max",
+        "file_name", "line_no", "line", "temperature", "pressure", "wind_max", "station", "date",
         F.coalesce(ok, F.lit(False)).alias("is_reading"),
         is_blank("line").alias("is_blank"),
     )
@@ -42,7 +47,13 @@ def weather_rows(lines: DataFrame) -> DataFrame:
     return classify_weather_lines(lines).filter("is_reading").select(*ROW_COLUMNS)
 
 
+def weather_observations(lines: DataFrame) -> DataFrame:
+    """Kept rows with their station ``[0]`` and date ``[1]`` (null if not a date)."""
+    return classify_weather_lines(lines).filter("is_reading").select("station", "date", "temperature", "pressure", "wind_max")
+
+
 # DuckDB SQL over the ``weather_lines`` view: lines whose three measures parse.
+# (Station and date are fields [0] and [1] of the same lines.)
 WEATHER_ROWS_SQL = r"""
 SELECT file_name, line_no, temperature, pressure, wind_max FROM (
   SELECT file_name, line_no,
