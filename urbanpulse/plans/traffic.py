@@ -10,7 +10,7 @@ tab, JSON value, the layout downstream MapReduce-style consumers read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import day_of_month, hour_of_day, weekday_index
@@ -392,7 +392,7 @@ def publish_dataset_job(spark: SparkSession, base_dir: str, target: str | None =
 SNAPSHOT_NAME_TIME = r"(\d{4}-\d{2}-\d{2})T(\d{2})H(\d{2})m"
 
 
-def snapshot_time(file_name) -> "F.Column":
+def snapshot_time(file_name: Column) -> Column:
     """The interval end encoded in a snapshot file name, or null."""
     rebuilt = F.regexp_extract(file_name, SNAPSHOT_NAME_TIME, 1)
     hh = F.regexp_extract(file_name, SNAPSHOT_NAME_TIME, 2)
