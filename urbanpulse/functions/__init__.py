@@ -1,6 +1,7 @@
 """Column expressions shared by every reader and job."""
 
 from urbanpulse.functions.calendar import (
+    date_parts,
     day_of_month,
     hour_of_day,
     local_day_of_instant,
@@ -29,6 +30,7 @@ from urbanpulse.functions.times import (
 
 __all__ = [
     "absolute_instant",
+    "date_parts",
     "day_hour_time",
     "day_of_month",
     "decimal_number",

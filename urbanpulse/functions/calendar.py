@@ -40,3 +40,16 @@ def local_day_of_instant(instant: Column | str, offset_seconds: int = 7200) -> C
 def utc_date(instant: Column | str) -> Column:
     """Calendar date of an absolute instant in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86400).cast("int"))
+
+
+def date_parts(ts: Column | str) -> Column:
+    """Year, month, day, hour, minute and second of a time as one struct."""
+    c = _col(ts)
+    return F.struct(
+        F.year(c).alias("year"),
+        F.month(c).alias("month"),
+        F.dayofmonth(c).alias("day"),
+        F.hour(c).alias("hour"),
+        F.minute(c).alias("minute"),
+        F.second(c).alias("second"),
+    )

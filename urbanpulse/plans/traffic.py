@@ -409,9 +409,8 @@ def arrival_delay_histogram(readings: DataFrame) -> DataFrame:
     The shape of the tail tells how long a streaming watermark must wait.
     Readings in files whose name carries no time are left out.
     """
-    delay_seconds = F.unix_timestamp(snapshot_time(F.col("file_name")).cast("timestamp")) - F.unix_timestamp(
-        F.col("time").cast("timestamp")
-    )
+    # Wall-clock difference, computed without any session time-zone conversion.
+    delay_seconds = F.timestamp_diff("SECOND", F.col("time"), snapshot_time(F.col("file_name")))
     return (
         readings.withColumn("_d", delay_seconds)
         .filter(F.col("_d").isNotNull())

@@ -12,13 +12,32 @@ from an explicit null (reading kept with a null value).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import absolute_instant, fractional_time, whole_number
 
 READINGS_SCHEMA = "array<map<string,string>>"
 
+# Stored layouts of the document feeds.
+TRAFFIC_DOC_SCHEMA = "doc_id bigint, hora string, sensor string, intensidad bigint"
+STATION_DOC_SCHEMA = "doc_id bigint, coleccion string, nombre string, lecturas string"
+NO2_DOC_SCHEMA = "doc_id bigint, id_est string, fecha string, no2 bigint"
+
+
+def scan_documents(
+    spark: SparkSession, path: str, schema: str, fields: Sequence[str] | None = None, fmt: str = "json"
+) -> DataFrame:
+    """Scan a document collection exported as JSON Lines (or Parquet, ORC...).
+
+    The schema is declared, never inferred; only ``fields`` are kept, which
+    prunes the other columns at the scan.
+    """
+    df = spark.read.format(fmt).schema(schema).load(path)
+    return df.select(*fields) if fields else df
+
 
 def traffic_doc_readings(docs: DataFrame) -> DataFrame:
     """``doc_id, sensor, instant, intensity`` of usable traffic documents."""

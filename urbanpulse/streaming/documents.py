@@ -13,13 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.functions import day_of_month
 from urbanpulse.functions.calendar import utc_date
-from urbanpulse.sources.documents import traffic_doc_readings
+from urbanpulse.sources.documents import NO2_DOC_SCHEMA, TRAFFIC_DOC_SCHEMA, traffic_doc_readings
 from urbanpulse.sources.no2 import no2_doc_readings
 from urbanpulse.streaming.first_wins import append_new_keys, read_first_wins
 from urbanpulse.streaming.tables import finish, latest_per_key, read_batches, with_trigger, write_batch
 
-TRAFFIC_DOC_SCHEMA = "doc_id bigint, hora string, sensor string, intensidad bigint"
-NO2_DOC_SCHEMA = "doc_id bigint, id_est string, fecha string, no2 bigint"
 
 FIRST_KEYS = ["sensor", "instant"]
 
