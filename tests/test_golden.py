@@ -243,6 +243,8 @@ STATION_DOCS = [
     (2, "c2", "south", '{"FECHA_COMPLETA":"2023-05-01T00:00:00.000","NO2":60}'),
     (3, "c2", "empty", "[]"),
     (4, "c1", "bare", None),
+    (5, "c2", "junk", "not json at all"),
+    (6, "c1", None, '[{"FECHA_COMPLETA":"2023-05-01T00:00:00.000","NO2":7}]'),
 ]
 
 
@@ -256,10 +258,11 @@ def test_station_docs_missing_key_is_not_a_null(spark):
         ("south", "2023-05-01T00:00:00.000", 60),
     ]
     merged = d.union_collections([docs, docs])
-    assert d.station_docs_count(merged).first().n == 8
+    assert d.station_docs_count(merged).first().n == 12
     from urbanpulse.operators.quality import station_docs_quality
 
-    assert rows(station_docs_quality(docs)) == [("c1", 2, 1, 3, 1, 1, 0), ("c2", 2, 1, 1, 0, 0, 0)]
+    # c1: north, bare (null lecturas) and an unnamed document; c2: south, [] and unparsable text.
+    assert rows(station_docs_quality(docs)) == [("c1", 3, 1, 4, 1, 1, 1), ("c2", 3, 1, 1, 0, 0, 0)]
 
 
 def test_flat_no2_export_writes_none(spark):

@@ -46,10 +46,11 @@ def station_docs_quality(docs: DataFrame) -> DataFrame:
     from urbanpulse.sources.documents import readings_array
 
     arr = readings_array("lecturas")
-    per_doc = docs.select("coleccion", "nombre", arr.alias("_r"))
+    per_doc = docs.select("coleccion", "nombre", "lecturas", arr.alias("_r"))
+    empty = F.col("lecturas").isNull() | (F.col("_r").isNotNull() & (F.size("_r") == 0))
     doc_counts = per_doc.groupBy("coleccion").agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.count_if(F.coalesce(F.size("_r") <= 0, F.lit(True))).alias("n_empty"),
+        F.count_if(empty).alias("n_empty"),
         F.count_if(F.col("nombre").isNull()).alias("n_no_name"),
     )
     r = F.col("reading")

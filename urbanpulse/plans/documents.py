@@ -234,7 +234,7 @@ def station_docs_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 STATION_DOCS_QUALITY_SQL = f"""
 WITH d AS (
   SELECT coleccion, count(*) AS n_docs,
-    count(*) FILTER (WHERE lecturas IS NULL OR NOT json_valid(w) OR json_type(w) <> 'ARRAY' OR json_array_length(w) = 0) AS n_empty,
+    count(*) FILTER (WHERE lecturas IS NULL OR (json_valid(w) AND json_type(w) = 'ARRAY' AND json_array_length(w) = 0)) AS n_empty,
     count(*) FILTER (WHERE nombre IS NULL) AS n_no_name
   FROM (SELECT *, CASE WHEN regexp_matches(lecturas, '^\\s*\\{{') THEN '[' || lecturas || ']' ELSE lecturas END AS w FROM station_docs)
   GROUP BY coleccion),

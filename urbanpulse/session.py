@@ -20,7 +20,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     local session without one (a test, a laptop) gets a fresh temporary
     folder; a cluster session must name a shared folder itself.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session exposes no context: use the setting as given.
+        found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        return found.rstrip("/")
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         if not sc.getCheckpointDir():
