@@ -16,10 +16,12 @@ def _col(c: Column | str) -> Column:
 
 
 def day_of_month(ts: Column | str) -> Column:
+    """Day of the month (1-31)."""
     return F.dayofmonth(_col(ts))
 
 
 def hour_of_day(ts: Column | str) -> Column:
+    """Hour of the day (0-23)."""
     return F.hour(_col(ts))
 
 

@@ -26,6 +26,7 @@ def range_rule(value: Column | str) -> Column:
 
 
 def apply_range_rule(df: DataFrame, measure: str = "intensity") -> DataFrame:
+    """Replace error codes and values above saturation by null."""
     return df.withColumn(measure, range_rule(measure))
 
 

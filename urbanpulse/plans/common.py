@@ -22,14 +22,17 @@ def folder_scan_readings(spark: SparkSession, base_dir: str, exclude_files=()) -
 
 
 def no2_text_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of the NO2 text export."""
     return no2_line_readings(read_lines(spark, base_dir, "no2_lines"))
 
 
 def traffic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable traffic documents with their absolute instant."""
     return traffic_doc_readings(read_docs(spark, base_dir, "traffic_docs"))
 
 
 def output_folder(spark: SparkSession, job: str, output: str | None) -> str:
+    """The given output folder, or a fresh one for this run of ``job``."""
     return output.rstrip("/") if output else run_folder(spark, job)
 
 

@@ -56,6 +56,7 @@ def first_documents(docs: DataFrame) -> DataFrame:
 
 
 def dedup_first_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One reading per sensor and absolute instant: the earliest stored document."""
     return first_documents(traffic_documents(spark, base_dir))
 
 
@@ -87,6 +88,7 @@ def mean_null_as_zero(firsts: DataFrame) -> DataFrame:
 
 
 def mean_null_as_zero_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean per sensor over de-duplicated documents, a null reading counting as zero."""
     return mean_null_as_zero(first_documents(traffic_documents(spark, base_dir)))
 
 
@@ -113,6 +115,7 @@ def reading_lists(firsts: DataFrame) -> DataFrame:
 
 
 def reading_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's de-duplicated non-null readings as one ascending list."""
     return reading_lists(first_documents(traffic_documents(spark, base_dir)))
 
 
@@ -129,6 +132,7 @@ def docs_sensor_daily_mean(firsts: DataFrame, offset_seconds: int = LOCAL_OFFSET
 
 
 def docs_sensor_daily_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean per sensor and local (+02:00) day from de-duplicated documents."""
     return docs_sensor_daily_mean(first_documents(traffic_documents(spark, base_dir)))
 
 
@@ -150,6 +154,7 @@ def sources_daily_reconcile(text_readings: DataFrame, firsts: DataFrame) -> Data
 
 
 def sources_daily_reconcile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text-feed and document means side by side per sensor and day."""
     return sources_daily_reconcile(offset_readings(spark, base_dir), first_documents(traffic_documents(spark, base_dir)))
 
 
@@ -181,6 +186,7 @@ def station_docs_count(docs: DataFrame) -> DataFrame:
 
 
 def station_docs_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of station documents across all collections."""
     return station_docs_count(read_docs(spark, base_dir, "station_docs"))
 
 
@@ -216,6 +222,7 @@ def station_docs_peak_day(docs: DataFrame) -> DataFrame:
 
 
 def station_docs_peak_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most polluted day per station name, from the station documents."""
     return station_docs_peak_day(read_docs(spark, base_dir, "station_docs"))
 
 
@@ -228,6 +235,7 @@ SELECT station, mean, day FROM (
 
 
 def station_docs_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per collection, documents and readings the flattening keeps, drops or nulls."""
     return station_docs_quality(read_docs(spark, base_dir, "station_docs"))
 
 
@@ -278,6 +286,7 @@ def no2_docs_station_daily_mean(readings: DataFrame) -> DataFrame:
 
 
 def no2_docs_station_daily_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean NO2 and count per station code and day, from the flat documents."""
     return no2_docs_station_daily_mean(no2_doc_readings(read_docs(spark, base_dir, "no2_docs")))
 
 

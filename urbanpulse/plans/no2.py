@@ -53,10 +53,12 @@ def _hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_daily_mean(readings: DataFrame) -> DataFrame:
+    """Mean NO2 per (station, day of month)."""
     return grouped_mean(_with_day(readings), ["station", "day"], "no2")
 
 
 def station_daily_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean NO2 per (station, day of month) from the text export."""
     return station_daily_mean(no2_text_readings(spark, base_dir))
 
 
@@ -71,6 +73,7 @@ def station_peak_day(readings: DataFrame) -> DataFrame:
 
 
 def station_peak_day_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Most polluted day per station, also written as key/value lines."""
     folder = output_folder(spark, "no2_station_peak_day", output)
     result = persist(station_peak_day(no2_text_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["station"], ["mean", "day"])
@@ -102,6 +105,7 @@ def station_daily_coverage(readings: DataFrame) -> DataFrame:
 
 
 def station_daily_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours with a reading and readings per (station, day) in the text export."""
     return station_daily_coverage(no2_text_readings(spark, base_dir))
 
 
@@ -112,10 +116,12 @@ FROM ({NO2_LINE_READINGS_SQL}) GROUP BY station, day(time)
 
 
 def station_extremes(readings: DataFrame) -> DataFrame:
+    """Highest and lowest NO2 per station with the earliest time of each."""
     return extremes(readings, ["station"], "no2", "time", ("max_no2", "max_time", "min_no2", "min_time"))
 
 
 def station_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest and lowest NO2 per station from the text export."""
     return station_extremes(no2_text_readings(spark, base_dir))
 
 
@@ -136,6 +142,7 @@ def daily_peak_hour(readings: DataFrame) -> DataFrame:
 
 
 def daily_peak_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour with the highest pooled mean NO2 per day, from the text export."""
     return daily_peak_hour(no2_text_readings(spark, base_dir))
 
 
@@ -153,10 +160,12 @@ STATION_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
 
 def station_quantiles_approx(readings: DataFrame) -> DataFrame:
+    """Approximate 50th, 90th and 98th percentiles of NO2 per station."""
     return approx_quantiles(readings, ["station"], "no2", STATION_PERCENTILES).select("station", "n", "p50", "p90", "p98")
 
 
 def station_quantiles_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate NO2 percentiles per station from the text export."""
     return station_quantiles_approx(no2_text_readings(spark, base_dir))
 
 
@@ -164,6 +173,7 @@ def station_quantiles_approx_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def station_weekday_mean(readings: DataFrame) -> DataFrame:
+    """Mean NO2 per (station, weekday)."""
     return grouped_mean(readings.withColumn("weekday", weekday_index("time")), ["station", "weekday"], "no2")
 
 
@@ -184,6 +194,7 @@ def weekday_profile(readings: DataFrame) -> DataFrame:
 
 
 def weekday_profile_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Unweighted mean of station means per weekday, also written as key/value lines."""
     folder = output_folder(spark, "no2_weekday_profile", output)
     result = persist(weekday_profile(_hourly(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["weekday"], ["mean"])
@@ -201,6 +212,7 @@ def station_hour_profile(readings: DataFrame) -> DataFrame:
 
 
 def station_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean NO2 and count per (station, hour of day) from the text export."""
     return station_hour_profile(no2_text_readings(spark, base_dir))
 
 

@@ -77,6 +77,7 @@ def sensor_mean_sentinel(readings: DataFrame) -> DataFrame:
 
 
 def sensor_mean_sentinel_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Mean and count per sensor from the folder scan, sentinel rule."""
     return sensor_mean_sentinel(_sentinel_readings(spark, base_dir, exclude_files))
 
 
@@ -108,6 +109,7 @@ def sensor_daily_mean_sentinel(readings: DataFrame) -> DataFrame:
 
 
 def sensor_daily_mean_sentinel_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Mean per (sensor, day of month) from the folder scan, sentinel rule."""
     return sensor_daily_mean_sentinel(_sentinel_readings(spark, base_dir, exclude_files))
 
 
@@ -130,6 +132,7 @@ def one_sensor_daily_mean(readings: DataFrame, sensor: str = DEFAULT_DAILY_SENSO
 def one_sensor_daily_mean_job(
     spark: SparkSession, base_dir: str, sensor: str = DEFAULT_DAILY_SENSOR, exclude_files: Iterable[str] = ()
 ) -> DataFrame:
+    """Daily mean of one sensor from the folder scan, ordered by day."""
     return one_sensor_daily_mean(_sentinel_readings(spark, base_dir, exclude_files), sensor)
 
 
@@ -148,6 +151,7 @@ def sensor_positive_peak_day(readings: DataFrame) -> DataFrame:
 
 
 def sensor_positive_peak_day_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Per sensor the day with the highest positive daily mean."""
     return sensor_positive_peak_day(_sentinel_readings(spark, base_dir, exclude_files))
 
 
@@ -163,12 +167,14 @@ FROM (SELECT DISTINCT sensor FROM d) s LEFT JOIN best USING (sensor)
 
 
 def one_sensor_positive_peak(readings: DataFrame, sensor: str = DEFAULT_PEAK_SENSOR) -> DataFrame:
+    """The positive peak day of one sensor."""
     return sensor_positive_peak_day(readings.filter(F.col("sensor") == sensor))
 
 
 def one_sensor_positive_peak_job(
     spark: SparkSession, base_dir: str, sensor: str = DEFAULT_PEAK_SENSOR, exclude_files: Iterable[str] = ()
 ) -> DataFrame:
+    """Busiest day with a positive mean of one sensor from the folder scan."""
     return one_sensor_positive_peak(_sentinel_readings(spark, base_dir, exclude_files), sensor)
 
 
@@ -186,6 +192,7 @@ def traffic_daily_series(readings: DataFrame) -> DataFrame:
 
 
 def traffic_pooled_daily_mean_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Daily pooled traffic mean from the folder scan, ordered by day."""
     return traffic_daily_series(_sentinel_readings(spark, base_dir, exclude_files)).orderBy("day")
 
 
@@ -201,6 +208,7 @@ def no2_daily_series(readings: DataFrame) -> DataFrame:
 
 
 def no2_pooled_daily_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily pooled NO2 mean from the text export, ordered by day."""
     return no2_daily_series(no2_text_readings(spark, base_dir)).orderBy("day")
 
 
@@ -215,6 +223,7 @@ def daily_join(traffic_daily: DataFrame, no2_daily: DataFrame) -> DataFrame:
 
 
 def daily_join_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Daily traffic and NO2 side by side for days in both series."""
     return daily_join(
         traffic_daily_series(_sentinel_readings(spark, base_dir, exclude_files)),
         no2_daily_series(no2_text_readings(spark, base_dir)),
@@ -238,6 +247,7 @@ def daily_correlation(spark: SparkSession, base_dir: str, exclude_files: Iterabl
 
 
 def daily_correlation_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Pearson correlation of the daily traffic and NO2 series."""
     return daily_correlation(spark, base_dir, exclude_files)[1]
 
 
@@ -265,6 +275,7 @@ def hourly_correlation(traffic_readings: DataFrame, no2_readings: DataFrame) ->
 
 
 def hourly_correlation_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Pearson correlation of pooled traffic and NO2 per (day, hour)."""
     return hourly_correlation(_sentinel_readings(spark, base_dir, exclude_files), no2_text_readings(spark, base_dir))
 
 
@@ -287,6 +298,7 @@ def station_correlation(traffic_readings: DataFrame, no2_readings: DataFrame) ->
 
 
 def station_correlation_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Per NO2 station, correlation of its daily mean with pooled daily traffic."""
     return station_correlation(_sentinel_readings(spark, base_dir, exclude_files), no2_text_readings(spark, base_dir))
 
 
@@ -303,6 +315,7 @@ def daily_linear_fit(joined: DataFrame) -> DataFrame:
 
 
 def daily_linear_fit_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Least-squares line of daily NO2 against daily traffic."""
     return daily_linear_fit(daily_join_job(spark, base_dir, exclude_files))
 
 

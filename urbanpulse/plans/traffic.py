@@ -72,6 +72,7 @@ def sensor_extremes(readings: DataFrame) -> DataFrame:
 
 
 def sensor_extremes_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Extremes per sensor (range rule), also written as key/value lines."""
     folder = output_folder(spark, "sensor_extremes", output)
     result = persist(sensor_extremes(offset_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["sensor"], ["max_value", "max_time", "min_value", "min_time"])
@@ -99,6 +100,7 @@ def sensor_daily_mean(readings: DataFrame) -> DataFrame:
 
 
 def sensor_daily_mean_range_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Mean per (sensor, day) under the range rule, also written as key/value lines."""
     folder = output_folder(spark, "sensor_daily_mean_range", output)
     result = persist(sensor_daily_mean(offset_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["sensor", "day"], ["mean"])
@@ -121,6 +123,7 @@ def sensor_busiest_day(readings: DataFrame) -> DataFrame:
 
 
 def sensor_busiest_day_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Busiest day per sensor (range rule), also written as key/value lines."""
     folder = output_folder(spark, "sensor_busiest_day", output)
     result = persist(sensor_busiest_day(offset_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["sensor"], ["mean", "day"])
@@ -148,6 +151,7 @@ def weekday_profile(readings: DataFrame) -> DataFrame:
 
 
 def weekday_profile_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Unweighted mean of sensor means per weekday, also written as key/value lines."""
     folder = output_folder(spark, "weekday_profile", output)
     result = persist(weekday_profile(offset_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["weekday"], ["mean"])
@@ -170,6 +174,7 @@ def sensor_weekday_mean(readings: DataFrame) -> DataFrame:
 
 
 def sensor_weekday_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean per (sensor, weekday); every parsed value counts."""
     return sensor_weekday_mean(offset_readings(spark, base_dir))
 
 
@@ -180,6 +185,7 @@ def weekday_hour_profile(readings: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical week of traffic: mean of sensor means per (weekday, hour)."""
     return weekday_hour_profile(offset_readings(spark, base_dir))
 
 
@@ -202,6 +208,7 @@ def day_hour_mean(readings: DataFrame) -> DataFrame:
 
 
 def day_hour_mean_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Integer pooled mean per (day, hour), also written as key/value lines."""
     folder = output_folder(spark, "day_hour_mean", output)
     result = persist(day_hour_mean(offset_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["day", "hour"], ["mean"])
@@ -221,6 +228,7 @@ def daily_peak_hour(readings: DataFrame) -> DataFrame:
 
 
 def daily_peak_hour_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Busiest hour per day by truncated pooled mean, also written as key/value lines."""
     folder = output_folder(spark, "daily_peak_hour", output)
     result = persist(daily_peak_hour(offset_readings(spark, base_dir)), folder)
     write_key_value_lines(result, f"{folder}/lines", ["day"], ["mean", "hour"])
@@ -241,6 +249,7 @@ def sensor_day_hour_mean(readings: DataFrame) -> DataFrame:
 
 
 def sensor_day_hour_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and count per (sensor, day, hour): the base cube for dashboards."""
     return sensor_day_hour_mean(offset_readings(spark, base_dir))
 
 
@@ -258,6 +267,7 @@ def sensor_hour_profile(readings: DataFrame) -> DataFrame:
 
 
 def sensor_hour_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and count per (sensor, hour of day) over the month."""
     return sensor_hour_profile(offset_readings(spark, base_dir))
 
 
@@ -330,6 +340,7 @@ def sensor_median_approx(readings: DataFrame) -> DataFrame:
 
 
 def sensor_median_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median per sensor under the range rule."""
     return sensor_median_approx(offset_readings(spark, base_dir))
 
 
@@ -339,6 +350,7 @@ def daily_distinct_sensors_approx(readings: DataFrame, rsd: float = 0.02) -> Dat
 
 
 def daily_distinct_sensors_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct sensors reporting per day of month."""
     return daily_distinct_sensors_approx(offset_readings(spark, base_dir))
 
 
@@ -420,6 +432,7 @@ def arrival_delay_histogram(readings: DataFrame) -> DataFrame:
 
 
 def arrival_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram of how many hours after their time the readings arrived."""
     return arrival_delay_histogram(offset_readings(spark, base_dir))
 
 

@@ -34,6 +34,7 @@ def by_wind_speed(rows: DataFrame) -> DataFrame:
 
 
 def by_wind_speed_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Means per exact wind speed, also written as key/value lines."""
     folder = output_folder(spark, "weather_by_wind_speed", output)
     result = persist(by_wind_speed(weather_rows(read_lines(spark, base_dir, "weather_lines"))), folder)
     write_key_value_lines(result, f"{folder}/lines", ["wind_max"], ["mean_temperature", "mean_pressure"])
@@ -57,6 +58,7 @@ def station_daily_summary(observations: DataFrame) -> DataFrame:
 
 
 def station_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per weather station and date: means of temperature and pressure, highest wind."""
     from urbanpulse.sources.weather import weather_observations
 
     return station_daily_summary(weather_observations(read_lines(spark, base_dir, "weather_lines")))

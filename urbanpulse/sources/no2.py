@@ -50,6 +50,7 @@ def classify_no2_lines(lines: DataFrame) -> DataFrame:
 
 
 def no2_line_readings(lines: DataFrame) -> DataFrame:
+    """Reading lines of the text export: ``file_name, line_no, station, time, no2``."""
     return classify_no2_lines(lines).filter("is_reading").select(*READING_COLUMNS)
 
 
@@ -68,6 +69,7 @@ def classify_no2_hourly_lines(lines: DataFrame) -> DataFrame:
 
 
 def no2_hourly_readings(lines: DataFrame) -> DataFrame:
+    """Reading lines of the hourly text: ``file_name, line_no, station, time, no2``."""
     return classify_no2_hourly_lines(lines).filter("is_reading").select(*READING_COLUMNS)
 
 

@@ -20,6 +20,7 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def classify_weather_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its parsed fields and an ``is_reading`` flag."""
     parts = split_fields("line", "\t")
     parsed = lines.select(
         "file_name", "line_no", "line",
@@ -44,6 +45,7 @@ def classify_weather_lines(lines: DataFrame) -> DataFrame:
 
 
 def weather_rows(lines: DataFrame) -> DataFrame:
+    """Kept rows only: ``file_name, line_no, temperature, pressure, wind_max``."""
     return classify_weather_lines(lines).filter("is_reading").select(*ROW_COLUMNS)
 
 

@@ -25,6 +25,7 @@ FIRST_KEYS = ["sensor", "instant"]
 def document_stream(
     spark: SparkSession, landing: str, schema: str, files_per_trigger: int = 10, fmt: str = "parquet"
 ) -> DataFrame:
+    """Documents landing under ``landing`` as a stream, oldest files first."""
     return (
         spark.readStream.format(fmt)
         .schema(schema)
@@ -60,6 +61,7 @@ def start_first_documents(
 
 
 def first_documents_result(spark: SparkSession, output: str) -> DataFrame | None:
+    """The first-document table kept by :func:`start_first_documents`."""
     return read_first_wins(spark, f"{output}/firsts", FIRST_KEYS, "doc_id", ["intensity"])
 
 
@@ -89,5 +91,6 @@ def start_no2_docs_daily_mean(
 
 
 def no2_docs_daily_mean_result(spark: SparkSession, output: str) -> DataFrame | None:
+    """Current mean and count per (station, day) kept by the running job."""
     changes = read_batches(spark, f"{output}/changes")
     return None if changes is None else latest_per_key(changes, ["station", "day"], ["mean", "n"])

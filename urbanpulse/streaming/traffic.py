@@ -66,6 +66,7 @@ def start_ingest(
 
 
 def ingested_readings(spark: SparkSession, output: str) -> DataFrame | None:
+    """All readings appended so far by :func:`start_ingest`."""
     stored = read_batches(spark, f"{output}/readings")
     return None if stored is None else stored.select(*READING_COLUMNS)
 
@@ -108,6 +109,7 @@ def start_sensor_daily_mean(
 
 
 def sensor_daily_mean_result(spark: SparkSession, output: str) -> DataFrame | None:
+    """Current mean and count per (sensor, day) kept by the running job."""
     changes = read_batches(spark, f"{output}/changes")
     return None if changes is None else latest_per_key(changes, ["sensor", "day"], ["mean", "n"])
 
@@ -124,5 +126,6 @@ def start_day_hour_mean(
 
 
 def day_hour_mean_result(spark: SparkSession, output: str) -> DataFrame | None:
+    """Current integer mean per (day, hour) kept by the running job."""
     changes = read_batches(spark, f"{output}/changes")
     return None if changes is None else latest_per_key(changes, ["day", "hour"], ["mean"])
