@@ -55,3 +55,25 @@ def test_key_value_lines_encode_each_field_as_json(spark):
     assert json.loads(value) == [15.5, None]
     scalar = df.select(json_value("day").alias("v")).first().v
     assert scalar == "2"
+
+
+def test_published_readings_read_back_exactly(spark, sf01, scratch):
+    t.publish_dataset_job(spark, sf01, target=f"{scratch}/out")
+    back = spark.read.option("header", True).schema("sensor string, time string, intensity bigint").csv(f"{scratch}/out")
+    back = back.select("sensor", F.col("time").cast("timestamp_ntz").alias("time"), "intensity")
+    readings = t.offset_readings(spark, sf01).select("sensor", "time", "intensity")
+    assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
+
+
+def test_station_export_then_text_reader_gives_the_document_peaks(spark, sf01, scratch):
+    """The export-then-peak chain equals the direct peak, for names the CSV keeps intact."""
+    from urbanpulse.plans import no2 as n
+    from urbanpulse.sources.lines import read_text_folder
+    from urbanpulse.sources.no2 import no2_line_readings
+
+    d.flatten_export_job(spark, sf01, output=scratch)
+    chain = n.station_peak_day(no2_line_readings(read_text_folder(spark, f"{scratch}/csv")))
+    direct = d.station_docs_peak_day_job(spark, sf01).filter(~F.col("station").rlike('[,"]'))
+    got = sorted((r.station, round(r.mean, 9), r.day) for r in chain.collect())
+    want = sorted((r.station, round(r.mean, 9), r.day) for r in direct.collect())
+    assert got == want

@@ -68,7 +68,10 @@ def read_text_folder(spark: SparkSession, root: str, exclude: Iterable[str] = ()
     """Read every file under ``root`` whole and number its lines.
 
     Files whose base name is in ``exclude`` are filtered on the file
-    metadata, so they are skipped before any of their bytes are read.
+    metadata, so they are skipped before any of their bytes are read.  Each
+    file is held whole by one task while its lines are numbered, which suits
+    snapshot files (one interval each); a feed of very large files is better
+    stored as a line table first.
     """
     files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(root)
     names = [n for n in exclude if n]
