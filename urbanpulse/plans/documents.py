@@ -12,6 +12,7 @@ for export.  Flat NO2 documents are one reading each.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ from urbanpulse.sources.tables import read_docs, read_lines
 from urbanpulse.sources.traffic import TRAFFIC_READINGS_SQL
 from urbanpulse.sources.writers import write_csv_with_header, write_ordered_lines, write_table, write_text_lines
 
+_log = logging.getLogger(__name__)
+
 # Offset of local time in the feeds (+02:00), used to bucket absolute instants by day.
 LOCAL_OFFSET_SECONDS = 2 * 3600
 
@@ -206,6 +209,7 @@ def flatten_export_job(spark: SparkSession, base_dir: str, output: str | None =
     write_table(read_docs(spark, base_dir, "station_docs"), f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
     write_table(station_docs_count(merged), f"{folder}/merged_count")
+    _log.info("merged station documents: %d", spark.read.parquet(f"{folder}/merged_count").first().n)
     flat = persist(flatten_station_docs(merged), folder, "flat")
     write_csv_with_header(flat, f"{folder}/csv", ["nombre", "fecha", "NO2"])
     return flat

@@ -246,9 +246,17 @@ def daily_correlation(spark: SparkSession, base_dir: str, exclude_files: Iterabl
     return joined, correlation(joined)
 
 
-def daily_correlation_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
-    """Pearson correlation of the daily traffic and NO2 series."""
-    return daily_correlation(spark, base_dir, exclude_files)[1]
+def daily_correlation_job(
+    spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = (), output: str | None = None
+) -> DataFrame:
+    """Pearson correlation of the daily traffic and NO2 series.
+
+    The joined daily table it is computed from is written beside it
+    (``output/daily_join``), so the pairs behind the number can be checked.
+    """
+    folder = output_folder(spark, "traffic_no2_correlation", output)
+    joined = persist(daily_join_job(spark, base_dir, exclude_files), folder, "daily_join")
+    return persist(correlation(joined), folder, "correlation")
 
 
 def _pearson_sql(x: str, y: str) -> str:
