@@ -165,3 +165,24 @@ def test_no2_document_stream_matches_batch(spark):
     sd.start_no2_docs_daily_mean(spark, landing, out, files_per_trigger=1)
     expected = d.no2_docs_station_daily_mean(no2_doc_readings(spark.createDataFrame(rows, schema)))
     assert _same(sd.no2_docs_daily_mean_result(spark, out), expected)
+
+
+def test_compaction_keeps_running_means_exact(spark):
+    from urbanpulse.streaming.tables import compact
+
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="compact-")
+    _land(landing, FIRST, 0)
+    st.start_sensor_daily_mean(spark, landing, out, files_per_trigger=1)
+    assert compact(spark, out, ["sensor", "day"], ["mean", "n"]) == 1
+    _land(landing, LATER, 10)
+    st.start_sensor_daily_mean(spark, landing, out, files_per_trigger=1)
+    result = st.sensor_daily_mean_result(spark, out)
+    batch = grouped_mean(
+        apply_range_rule(traffic_readings(read_text_folder(spark, landing))).withColumn("day", F.dayofmonth("time")),
+        ["sensor", "day"],
+        "intensity",
+        count_name="n",
+    )
+    assert _same(result, batch)
+    assert compact(spark, out, ["sensor", "day"], ["mean", "n"]) == 3
+    assert _same(st.sensor_daily_mean_result(spark, out), batch)

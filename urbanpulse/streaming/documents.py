@@ -16,7 +16,7 @@ from urbanpulse.functions.calendar import utc_date
 from urbanpulse.sources.documents import NO2_DOC_SCHEMA, TRAFFIC_DOC_SCHEMA, traffic_doc_readings
 from urbanpulse.sources.no2 import no2_doc_readings
 from urbanpulse.streaming.first_wins import append_new_keys, read_first_wins
-from urbanpulse.streaming.tables import finish, latest_per_key, read_batches, with_trigger, write_batch
+from urbanpulse.streaming.tables import current_values, finish, with_trigger, write_batch
 
 
 FIRST_KEYS = ["sensor", "instant"]
@@ -92,5 +92,4 @@ def start_no2_docs_daily_mean(
 
 def no2_docs_daily_mean_result(spark: SparkSession, output: str) -> DataFrame | None:
     """Current mean and count per (station, day) kept by the running job."""
-    changes = read_batches(spark, f"{output}/changes")
-    return None if changes is None else latest_per_key(changes, ["station", "day"], ["mean", "n"])
+    return current_values(spark, output, ["station", "day"], ["mean", "n"])

@@ -1,4 +1,4 @@
-"""Batch-keyed tables written by streaming and merge jobs.
+"""Batch-keyed tables written by streaming and merge jobs, and their compaction.
 
 A table is a folder of ``<column>=<id>`` sub-folders, one per micro-batch or
 merge batch.  Writing a batch replaces only its own sub-folder, which makes a
@@ -76,3 +76,53 @@ def finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
         if error:
             raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+SNAPSHOT = "upto"
+
+
+def current_values(
+    spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+) -> DataFrame | None:
+    """Latest values per key of a running aggregate kept under ``root``.
+
+    ``root/changes`` is the per-epoch log of changed groups; ``root/snapshots``
+    holds compacted copies of it.  The newest snapshot (at or before ``upto``)
+    is read together with only the log epochs after it, so the read cost
+    follows the groups, not the number of epochs run so far.
+    """
+    snapshots = [s for s in committed_batches(spark, f"{root}/snapshots", SNAPSHOT) if upto is None or s <= upto]
+    changes = read_batches(spark, f"{root}/changes")
+    start = -1
+    parts = []
+    if snapshots:
+        start = snapshots[-1]
+        snap = spark.read.parquet(f"{root}/snapshots/{SNAPSHOT}={start}")
+        parts.append(snap.select(*keys, *values, F.lit(start).alias(EPOCH)))
+    if changes is not None:
+        tail = changes.filter(F.col(EPOCH) > start)
+        if upto is not None:
+            tail = tail.filter(F.col(EPOCH) <= upto)
+        parts.append(tail.select(*keys, *values, EPOCH))
+    if not parts:
+        return None
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return latest_per_key(merged, keys, values)
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Fold the change log up to its last committed epoch into a snapshot.
+
+    Safe to run while the stream keeps going: it only reads committed epochs
+    and writes a new ``snapshots/upto=<epoch>`` folder.  Returns that epoch,
+    or None before the first one.
+    """
+    epochs = committed_batches(spark, f"{root}/changes")
+    if not epochs:
+        return None
+    upto = epochs[-1]
+    snapshot = current_values(spark, root, keys, values, upto)
+    write_batch(snapshot, f"{root}/snapshots", upto, SNAPSHOT)
+    return upto

@@ -15,7 +15,7 @@ from urbanpulse.functions import day_of_month, hour_of_day
 from urbanpulse.operators.validity import apply_range_rule
 from urbanpulse.sources.lines import split_file_contents
 from urbanpulse.sources.traffic import READING_COLUMNS, classify_traffic_lines
-from urbanpulse.streaming.tables import finish, latest_per_key, read_batches, with_trigger, write_batch
+from urbanpulse.streaming.tables import current_values, finish, read_batches, with_trigger, write_batch
 
 
 def snapshot_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 100) -> DataFrame:
@@ -110,8 +110,7 @@ def start_sensor_daily_mean(
 
 def sensor_daily_mean_result(spark: SparkSession, output: str) -> DataFrame | None:
     """Current mean and count per (sensor, day) kept by the running job."""
-    changes = read_batches(spark, f"{output}/changes")
-    return None if changes is None else latest_per_key(changes, ["sensor", "day"], ["mean", "n"])
+    return current_values(spark, output, ["sensor", "day"], ["mean", "n"])
 
 
 def start_day_hour_mean(
@@ -127,5 +126,4 @@ def start_day_hour_mean(
 
 def day_hour_mean_result(spark: SparkSession, output: str) -> DataFrame | None:
     """Current integer mean per (day, hour) kept by the running job."""
-    changes = read_batches(spark, f"{output}/changes")
-    return None if changes is None else latest_per_key(changes, ["day", "hour"], ["mean"])
+    return current_values(spark, output, ["day", "hour"], ["mean"])
