@@ -25,6 +25,7 @@ JOBS = [
     s.hourly_correlation_job,
     s.station_correlation_job,
     s.daily_linear_fit_job,
+    s.lagged_correlation_job,
     n.station_daily_coverage_job,
     n.station_extremes_job,
     n.station_quantiles_approx_job,

@@ -17,6 +17,7 @@ CASES = [
     (s.hourly_correlation_job, s.HOURLY_CORRELATION_SQL),
     (s.station_correlation_job, s.STATION_CORRELATION_SQL),
     (s.daily_linear_fit_job, s.DAILY_LINEAR_FIT_SQL),
+    (s.lagged_correlation_job, s.LAGGED_CORRELATION_SQL),
 ]
 
 

@@ -390,3 +390,47 @@ def traffic_no2_study(
     counts["daily_join"] = joined.count()
     rows = [(name, f"{folder}/{name}", counts[name]) for name in STUDY_ANSWERS]
     return spark.createDataFrame(rows, "answer string, path string, n_rows bigint")
+
+
+# ------------------------------------------------------------ lagged response
+
+# Hours by which NO2 is compared after traffic.
+MAX_LAG_HOURS = 3
+
+
+def lagged_correlation(traffic_readings: DataFrame, no2_readings: DataFrame, max_lag: int = MAX_LAG_HOURS) -> DataFrame:
+    """``lag_hours, n_pairs, correlation`` of pooled hourly traffic with NO2 ``lag`` hours later.
+
+    Pollution builds up after traffic, so the correlation can peak at a lag.
+    Series are keyed by the calendar hour (not the day of month), so a lag
+    may cross midnight.  Each traffic hour is repeated once per lag, shifted
+    and joined with the NO2 hour it points at.
+    """
+
+    def hourly(df: DataFrame, measure: str, name: str) -> DataFrame:
+        return grouped_mean(df.withColumn("slot", F.date_trunc("hour", "time")), ["slot"], measure, name=name)
+
+    lags = hourly(traffic_readings, "intensity", "traffic").select(
+        "slot", "traffic", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_hours")
+    )
+    shifted = lags.withColumn("slot", F.expr("timestampadd(HOUR, lag_hours, slot)"))
+    joined = shifted.join(hourly(no2_readings, "no2", "no2"), "slot")
+    return joined.groupBy("lag_hours").agg(
+        F.count(F.lit(1)).alias("n_pairs"), pearson("traffic", "no2").alias("correlation")
+    )
+
+
+def lagged_correlation_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Correlation of pooled hourly traffic with NO2 zero to three hours later."""
+    return lagged_correlation(_sentinel_readings(spark, base_dir, exclude_files), no2_text_readings(spark, base_dir))
+
+
+LAGGED_CORRELATION_SQL = f"""
+WITH t AS (SELECT date_trunc('hour', time) AS slot, avg(intensity) AS traffic
+           FROM ({TRAFFIC_FOLDER_READINGS_SQL}) WHERE intensity NOT IN (-1, 5000) GROUP BY 1),
+n AS (SELECT date_trunc('hour', time) AS slot, avg(no2) AS no2 FROM ({NO2_LINE_READINGS_SQL}) GROUP BY 1),
+l AS (SELECT slot + to_hours(lag) AS slot, lag AS lag_hours, traffic
+      FROM (SELECT slot, traffic, unnest(range(0, {MAX_LAG_HOURS} + 1)) AS lag FROM t))
+SELECT CAST(lag_hours AS INTEGER) AS lag_hours, count(*) AS n_pairs, {_pearson_sql('traffic', 'no2')} AS correlation
+FROM l JOIN n USING (slot) GROUP BY lag_hours
+"""
