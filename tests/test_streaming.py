@@ -186,3 +186,13 @@ def test_compaction_keeps_running_means_exact(spark):
     assert _same(result, batch)
     assert compact(spark, out, ["sensor", "day"], ["mean", "n"]) == 3
     assert _same(st.sensor_daily_mean_result(spark, out), batch)
+
+
+def test_excluded_files_are_never_opened(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(landing, FIRST, 0)
+    # A deliberately corrupt compressed file, made up for this test: opening it fails.
+    with open(os.path.join(landing, "feed00", "broken.csv.gz"), "wb") as fh:
+        fh.write(b"not compressed data")
+    kept = read_text_folder(spark, landing, exclude=["broken.csv.gz"])
+    assert {r.file_name for r in kept.select("file_name").distinct().collect()} == {f"feed00/{n}" for n in FIRST}
