@@ -199,3 +199,13 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint and the first document of its near-duplicate group."""
     groups = near_duplicate_groups(read_docs(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without one cannot be
+    named and go.
+    """
+    groups = near_duplicate_groups(docs)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
