@@ -164,8 +164,12 @@ def judge(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def typical_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with all their columns."""
-    statistics = with_text_statistics(docs)
+    """The documents that pass the quality rules, with all their columns.
+
+    Documents and statistics are stored together, so each text is read once.
+    """
+    checkpoint_root(docs.sparkSession)
+    statistics = with_text_statistics(docs).checkpoint()
     return judge(statistics, robust_estimates(statistics)).where("kept").select(*docs.columns)
 
 
