@@ -96,8 +96,8 @@ def mix_sources(docs: DataFrame, schedules=alternating_schedules, max_repeats: i
         words = F.when(number < readings, F.col("size")).otherwise(last)
         due = F.least(F.lit(1.0), F.try_divide(number * F.col("source_size") + F.col("before"), F.col("target")))
         start, end = F.col("w0"), F.col("w1")
-        position = due * (start + end) / (start + F.sqrt(start * start + (end * end - start * start) * due))
-        return F.struct(position.alias("position"), words.alias("words"))
+        position = F.try_divide(due * (start + end), start + F.sqrt(start * start + (end * end - start * start) * due))
+        return F.struct(F.coalesce(position, F.lit(0.0)).alias("position"), words.alias("words"))
 
     takes = F.filter(F.transform(F.sequence(F.lit(0).cast("long"), readings), take), lambda t: t["words"] > 0)
     return (

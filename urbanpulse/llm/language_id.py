@@ -69,7 +69,7 @@ class LanguageModels:
         width = len(languages)
 
         def by(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-            return np.column_stack([np.bincount(codes, values[:, i], size) for i in range(width)])
+            return np.column_stack([np.empty((size, 0)), *(np.bincount(codes, values[:, i], size) for i in range(width))])
 
         pairs = by(ends, seen, 1 << 16)  # different letters before each pair
         pair_codes = np.arange(1 << 16)
