@@ -48,8 +48,8 @@ def test_quantiles_within_rank_error(spark, sf01, duck_sf01):
 
 def test_quarantine_holds_rejected_non_blank_lines(spark, sf01, scratch):
     n.ingest_no2_lines(spark, sf01, output=scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
-    readings = spark.read.parquet(f"{scratch}/readings")
+    quarantine = spark.read.parquet(f"{scratch}/lines/is_reading=false")
+    readings = spark.read.parquet(f"{scratch}/lines/is_reading=true")
     lines = spark.read.parquet(f"{sf01}/no2_lines.parquet")
     blank = lines.filter(lines.line.rlike(r"^\s*$")).count()
     assert quarantine.count() + readings.count() + blank == lines.count()

@@ -25,10 +25,10 @@ def test_published_manifest_accounts_for_every_reading(spark, sf01, scratch):
 
 def test_ingest_rerun_gives_the_same_tables(spark, sf01, scratch):
     first = sorted(map(tuple, t.ingest_traffic_lines(spark, sf01, output=scratch).collect()))
-    quarantine = spark.read.parquet(f"{scratch}/quarantine").count()
+    quarantine = spark.read.parquet(f"{scratch}/lines/is_reading=false").count()
     second = sorted(map(tuple, t.ingest_traffic_lines(spark, sf01, output=scratch).collect()))
     assert first == second
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == quarantine > 0
+    assert spark.read.parquet(f"{scratch}/lines/is_reading=false").count() == quarantine > 0
     lines = spark.read.parquet(f"{sf01}/traffic_lines.parquet")
     blank = lines.filter(F.col("line").rlike(r"^\s*$")).count()
     assert len(first) + quarantine + blank == lines.count()
@@ -36,7 +36,7 @@ def test_ingest_rerun_gives_the_same_tables(spark, sf01, scratch):
 
 def test_weather_quarantine_keeps_positions(spark, sf01, scratch):
     rows = w.ingest_weather_lines(spark, sf01, output=scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = spark.read.parquet(f"{scratch}/lines/is_reading=false")
     assert set(quarantine.columns) >= {"file_name", "line_no"}
     assert quarantine.join(rows, ["file_name", "line_no"]).count() == 0
 

@@ -66,7 +66,7 @@ def test_text_folder_reader_numbers_lines(spark):
     got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
     assert got[("feed00/2023-05-01T01H00m.csv", 0)] == HEADER
     assert got[("feed00/2023-05-01T02H00m.csv", 5)] == "garbage line"
-    assert ("feed00/2023-05-01T01H00m.csv", 5) in got and got[("feed00/2023-05-01T01H00m.csv", 5)] == ""
+    assert sorted(n for name, n in got if name.endswith("T01H00m.csv")) == [0, 1, 2, 3, 4]
     only = read_text_folder(spark, landing, exclude=["2023-05-01T01H00m.csv"])
     assert {r.file_name for r in only.select("file_name").distinct().collect()} == {"feed00/2023-05-01T02H00m.csv"}
 
@@ -82,7 +82,7 @@ def test_ingest_survives_a_restart(spark):
     expected = traffic_readings(read_text_folder(spark, landing))
     assert result.count() > first
     assert _same(result, expected)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = st.quarantined_lines(spark, out)
     assert quarantine.filter(F.col("line") == "garbage line").count() == 1
     assert quarantine.filter(F.col("line").startswith("2023-05-01T24")).count() == 1
 
@@ -196,3 +196,37 @@ def test_excluded_files_are_never_opened(spark):
         fh.write(b"not compressed data")
     kept = read_text_folder(spark, landing, exclude=["broken.csv.gz"])
     assert {r.file_name for r in kept.select("file_name").distinct().collect()} == {f"feed00/{n}" for n in FIRST}
+
+
+def test_large_files_and_odd_names(spark):
+    """One file over many splits keeps its line numbers, and names come back as they are on disk."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    names = ["a b+c%20d.csv", "día 1.csv"]
+    _land(landing, {name: "\n".join(f"{i};{name}" for i in range(5000)) for name in names}, 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        rows = read_text_folder(spark, landing).collect()
+        left = read_text_folder(spark, landing, exclude=names[:1]).select("file_name").distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 10_000
+    assert all(r.line == f"{r.line_no};{r.file_name.removeprefix('feed00/')}" for r in rows)
+    assert [r.file_name for r in left] == [f"feed00/{names[1]}"]
+
+
+def test_uncommitted_batches_are_invisible(spark):
+    from urbanpulse.streaming.tables import read_batches, write_batch
+
+    root = tempfile.mkdtemp(prefix="batches-")
+    assert read_batches(spark, root) is None
+    for batch in (0, 1):
+        write_batch(spark.range(3), root, batch)
+    os.remove(os.path.join(root, "epoch=1", "_SUCCESS"))
+    assert read_batches(spark, root).count() == 3
+
+
+def test_upsert_of_many_batches_and_of_none(spark, sf01, tmp_path):
+    whole = d.dedup_first_job(spark, sf01)
+    assert _same(d.upsert_documents_job(spark, sf01, batch_rows=5000).select(*whole.columns), whole)
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/traffic_docs.parquet")
+    assert d.upsert_documents_job(spark, str(tmp_path)).collect() == []

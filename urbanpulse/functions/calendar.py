@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Local time of the feeds (+02:00) minus UTC.
+LOCAL_OFFSET_SECONDS = 2 * 3600
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,12 +29,24 @@ def hour_of_day(ts: Column | str) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """Start of the clock hour of a wall-clock time, whatever the session zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def hour_number(ts: Column | str) -> Column:
+    """Clock hours from 1 January 1970 to a wall-clock time, as a whole number."""
+    c = _col(ts)
+    return F.unix_date(c.cast("date")) * 24 + F.hour(c)
+
+
 def weekday_index(ts: Column | str) -> Column:
     """Monday = 0 to Sunday = 6."""
     return F.weekday(_col(ts))
 
 
-def local_day_of_instant(instant: Column | str, offset_seconds: int = 7200) -> Column:
+def local_day_of_instant(instant: Column | str, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
     """Day of month of an absolute instant seen at a fixed UTC offset.
 
     Computed from epoch seconds, so it does not depend on the session zone.

@@ -18,7 +18,8 @@ def json_value(c: Column | str) -> Column:
     Each field is encoded on its own: encoding a mixed list at once would
     widen ``2`` to ``2.0``.
     """
-    return F.regexp_extract(F.to_json(F.array(_col(c))), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(_col(c)))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def _json_of(cols: Sequence[Column | str]) -> Column:

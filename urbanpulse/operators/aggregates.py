@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -123,24 +123,17 @@ def extremes(
     )
 
 
-def approx_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percentages: dict[str, float],
-    *,
-    accuracy: int = 10000,
-    count_name: str = "n",
-) -> DataFrame:
-    """Approximate percentiles per group, each an actual value of the group.
+def quantiles(df: DataFrame, keys: Sequence[str], value: str, percentages: dict[str, float], *, count_name: str = "n") -> DataFrame:
+    """Percentiles per group, each an actual value of the group.
 
-    The rank error is at most ``n / accuracy`` (Greenwald-Khanna sketch,
-    merged across partitions), far inside a 1 % tolerance at the default.
+    Gives the smallest value whose rank is at least the share asked for.
+    Equal values are counted before the shuffle, so what meets in one task
+    for a group is its distinct values with their counts, not its rows.
     """
-    valid = df.filter(F.col(value).isNotNull())
-    probs = list(percentages.values())
-    agg = valid.groupBy(*keys).agg(
-        F.count(value).alias(count_name),
-        F.percentile_approx(value, probs, accuracy).alias("_q"),
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_copies"))
+    group = Window.partitionBy(*keys)
+    ranked = counted.withColumn("_rank", F.sum("_copies").over(group.orderBy(value))).withColumn("_total", F.sum("_copies").over(group))
+    return ranked.groupBy(*keys).agg(
+        F.max("_total").alias(count_name),
+        *[F.min(F.when(F.col("_rank") >= p * F.col("_total"), F.col(value))).alias(name) for name, p in percentages.items()],
     )
-    return agg.select(*keys, count_name, *[F.col("_q")[i].alias(n) for i, n in enumerate(percentages)])

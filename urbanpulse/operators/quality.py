@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.operators.validity import ERROR_CODE, SATURATED
+from urbanpulse.sources.documents import readings_array
 
 
 def validity_summary(readings: DataFrame) -> DataFrame:
@@ -39,40 +40,29 @@ def file_audit(classified: DataFrame) -> DataFrame:
 def station_docs_quality(docs: DataFrame) -> DataFrame:
     """Per collection: documents and readings the flattening keeps, drops or nulls.
 
-    Document-level and reading-level counts are aggregated separately (each
-    a hash aggregation on the collection) and joined on the collection, so no
-    document is duplicated by the unnesting.
+    Readings are counted within each document's array, so every document is
+    parsed once and the counts are summed in one aggregation.
     """
-    from urbanpulse.sources.documents import readings_array
 
-    arr = readings_array("lecturas")
-    per_doc = docs.select("coleccion", "nombre", "lecturas", arr.alias("_r"))
-    empty = F.col("lecturas").isNull() | (F.col("_r").isNotNull() & (F.size("_r") == 0))
-    doc_counts = per_doc.groupBy("coleccion").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.count_if(empty).alias("n_empty"),
-        F.count_if(F.col("nombre").isNull()).alias("n_no_name"),
-    )
-    r = F.col("reading")
-    has_both = F.map_contains_key(r, "FECHA_COMPLETA") & F.map_contains_key(r, "NO2")
-    reading_counts = (
-        per_doc.select("coleccion", F.explode("_r").alias("reading"))
-        .groupBy("coleccion")
-        .agg(
-            F.count(F.lit(1)).alias("n_readings"),
-            F.count_if(~F.coalesce(has_both, F.lit(False))).alias("n_missing_key"),
-            F.count_if(F.coalesce(F.map_contains_key(r, "NO2") & r["NO2"].isNull(), F.lit(False))).alias("n_null_no2"),
-        )
+    def has(reading: Column, key: str) -> Column:
+        return F.coalesce(F.map_contains_key(reading, key), F.lit(False))
+
+    def number(condition) -> Column:
+        return F.coalesce(F.size(F.filter("readings", condition)), F.lit(0))
+
+    per_doc = docs.select("coleccion", "nombre", "lecturas", readings_array("lecturas").alias("readings")).select(
+        "coleccion",
+        F.col("nombre").isNull().alias("no_name"),
+        (F.col("lecturas").isNull() | (F.col("readings").isNotNull() & (F.size("readings") == 0))).alias("empty"),
+        number(lambda r: F.lit(True)).alias("n_readings"),
+        number(lambda r: ~(has(r, "FECHA_COMPLETA") & has(r, "NO2"))).alias("n_missing_key"),
+        number(lambda r: has(r, "NO2") & r["NO2"].isNull()).alias("n_null_no2"),
     )
-    return (
-        doc_counts.join(reading_counts, "coleccion", "left")
-        .select(
-            "coleccion",
-            "n_docs",
-            "n_empty",
-            F.coalesce("n_readings", F.lit(0)).cast("bigint").alias("n_readings"),
-            F.coalesce("n_missing_key", F.lit(0)).cast("bigint").alias("n_missing_key"),
-            F.coalesce("n_null_no2", F.lit(0)).cast("bigint").alias("n_null_no2"),
-            "n_no_name",
-        )
+    return per_doc.groupBy("coleccion").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_if("empty").alias("n_empty"),
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("n_missing_key").alias("n_missing_key"),
+        F.sum("n_null_no2").alias("n_null_no2"),
+        F.count_if("no_name").alias("n_no_name"),
     )

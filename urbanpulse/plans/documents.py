@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import day_of_month, local_day_of_instant, text_or_none
+from urbanpulse.functions.calendar import LOCAL_OFFSET_SECONDS, utc_date
 from urbanpulse.operators.aggregates import grouped_mean, peak
 from urbanpulse.operators.dedup import first_per_key
 from urbanpulse.operators.quality import station_docs_quality
@@ -42,12 +43,10 @@ from urbanpulse.sources.no2 import (
 from urbanpulse.sources.tables import read_docs, read_lines
 from urbanpulse.sources.traffic import TRAFFIC_READINGS_SQL
 from urbanpulse.sources.writers import write_csv_with_header, write_ordered_lines, write_table, write_text_lines
+from urbanpulse.streaming.first_wins import merge_batches, read_first_wins
 
 _log = logging.getLogger(__name__)
 
-# Offset of local time in the feeds (+02:00), used to bucket absolute instants by day.
-LOCAL_OFFSET_SECONDS = 2 * 3600
-
 # --------------------------------------------------------- traffic documents
 
 
@@ -275,7 +274,7 @@ def no2_docs_export_job(spark: SparkSession, base_dir: str, output: str | None =
     folder = output_folder(spark, "no2_docs_export", output)
     lines = no2_docs_export_lines(read_docs(spark, base_dir, "no2_docs"))
     write_text_lines(lines, f"{folder}/export")
-    return spark.read.text(f"{folder}/export").withColumnRenamed("value", "line")
+    return spark.read.text(f"{folder}/export", lineSep="\n").withColumnRenamed("value", "line")
 
 
 NO2_DOCS_EXPORT_SQL = """
@@ -342,21 +341,25 @@ UNION ALL SELECT 'no2_hourly_lines', station, time, no2 FROM ({NO2_HOURLY_READIN
 # ------------------------------------------------------- first-wins upsert
 
 
-def doc_id_batches(docs: DataFrame, n_batches: int) -> list[tuple[int, Callable[[], DataFrame]]]:
-    """Split a document backlog into ``n_batches`` consecutive ``doc_id`` ranges."""
-    bounds = docs.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).first()
-    if bounds.lo is None:
-        return []
-    span = max(1, (bounds.hi - bounds.lo + n_batches) // n_batches)
+#: Documents merged at a time.
+BATCH_ROWS = 50_000_000
+
+
+def doc_id_batches(docs: DataFrame, batch_rows: int = BATCH_ROWS) -> list[tuple[int, Callable[[], DataFrame]]]:
+    """Split a document backlog into consecutive ``doc_id`` ranges of about ``batch_rows`` documents."""
+    n = -(-docs.count() // batch_rows)
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)])).first()[0] if n > 1 else []
 
-    def make(lo: int):
-        return lambda: docs.filter((F.col("doc_id") >= lo) & (F.col("doc_id") < lo + span))
+    def make(low: int | None, high: int | None) -> Callable[[], DataFrame]:
+        above = F.lit(True) if low is None else F.col("doc_id") > low
+        return lambda: docs.filter(above if high is None else above & (F.col("doc_id") <= high))
 
-    return [(i, make(bounds.lo + i * span)) for i in range(n_batches)]
+    edges = [None, *sorted(set(cuts)), None]
+    return [(i, make(*pair)) for i, pair in enumerate(zip(edges, edges[1:]))] if n else []
 
 
 def upsert_documents_job(
-    spark: SparkSession, base_dir: str, n_batches: int = 4, output: str | None = None
+    spark: SparkSession, base_dir: str, batch_rows: int = BATCH_ROWS, output: str | None = None
 ) -> DataFrame:
     """Merge traffic documents into a stored current-readings table, batch by batch.
 
@@ -365,14 +368,13 @@ def upsert_documents_job(
     rerun skips committed batches, and re-applying one leaves the table as
     it was.  Returns the stored table.
     """
-    from urbanpulse.functions.calendar import utc_date
-    from urbanpulse.streaming.first_wins import merge_batches, read_first_wins
-
     folder = output_folder(spark, "traffic_docs_upsert", output)
     docs = traffic_documents(spark, base_dir)
-    batches = doc_id_batches(docs, n_batches)
-    merge_batches(spark, batches, f"{folder}/current", ["sensor", "instant"], "doc_id", ["intensity"], ("date", utc_date("instant")))
-    return read_first_wins(spark, f"{folder}/current", ["sensor", "instant"], "doc_id", ["intensity"])
+    merge_batches(
+        spark, doc_id_batches(docs, batch_rows), f"{folder}/current", ["sensor", "instant"], "doc_id", ["intensity"], ("date", utc_date("instant"))
+    )
+    stored = read_first_wins(spark, f"{folder}/current", ["sensor", "instant"], "doc_id", ["intensity"])
+    return first_documents(docs).limit(0) if stored is None else stored
 
 
 UPSERT_DOCUMENTS_SQL = TRAFFIC_DOC_FIRSTS_SQL

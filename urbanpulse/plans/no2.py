@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import day_of_month, hour_of_day, weekday_index
-from urbanpulse.operators.aggregates import approx_quantiles, extremes, grouped_mean, mean_of_means, peak
+from urbanpulse.operators.aggregates import extremes, grouped_mean, mean_of_means, peak, quantiles
 from urbanpulse.plans.common import no2_text_readings, output_folder, persist
 from urbanpulse.sources.no2 import (
     NO2_HOURLY_READINGS_SQL,
@@ -18,31 +18,24 @@ from urbanpulse.sources.no2 import (
     no2_hourly_readings,
 )
 from urbanpulse.sources.tables import read_lines
-from urbanpulse.sources.traffic import rejected_lines
-from urbanpulse.sources.writers import write_key_value_lines, write_table
+from urbanpulse.sources.writers import write_classified_lines, write_key_value_lines
 
 
 def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", day_of_month("time"))
 
 
-def _ingest(classified: DataFrame, folder: str) -> None:
-    write_table(classified.filter("is_reading").select(*READING_COLUMNS), f"{folder}/readings")
-    write_table(rejected_lines(classified), f"{folder}/quarantine")
-
-
 def ingest_no2_lines(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Typed readings of the export as a table; rejected non-blank lines quarantined."""
     folder = output_folder(spark, "ingest_no2_lines", output)
-    _ingest(classify_no2_lines(read_lines(spark, base_dir, "no2_lines")), folder)
-    return spark.read.parquet(f"{folder}/readings")
+    return write_classified_lines(classify_no2_lines(read_lines(spark, base_dir, "no2_lines")), f"{folder}/lines", READING_COLUMNS)
 
 
 def ingest_no2_hourly_lines(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Typed readings of the hourly text as a table; rejected non-blank lines quarantined."""
     folder = output_folder(spark, "ingest_no2_hourly_lines", output)
-    _ingest(classify_no2_hourly_lines(read_lines(spark, base_dir, "no2_hourly_lines")), folder)
-    return spark.read.parquet(f"{folder}/readings")
+    classified = classify_no2_hourly_lines(read_lines(spark, base_dir, "no2_hourly_lines"))
+    return write_classified_lines(classified, f"{folder}/lines", READING_COLUMNS)
 
 
 def _hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +154,7 @@ STATION_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
 def station_quantiles_approx(readings: DataFrame) -> DataFrame:
     """Approximate 50th, 90th and 98th percentiles of NO2 per station."""
-    return approx_quantiles(readings, ["station"], "no2", STATION_PERCENTILES).select("station", "n", "p50", "p90", "p98")
+    return quantiles(readings, ["station"], "no2", STATION_PERCENTILES).select("station", "n", "p50", "p90", "p98")
 
 
 def station_quantiles_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:

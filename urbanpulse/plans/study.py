@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import day_of_month, hour_of_day
+from urbanpulse.functions.calendar import hour_number
 from urbanpulse.operators.aggregates import grouped_mean, positive_peak
 from urbanpulse.operators.correlate import linear_fit, pearson
 from urbanpulse.operators.validity import apply_sentinel_rule
@@ -408,12 +409,12 @@ def lagged_correlation(traffic_readings: DataFrame, no2_readings: DataFrame, max
     """
 
     def hourly(df: DataFrame, measure: str, name: str) -> DataFrame:
-        return grouped_mean(df.withColumn("slot", F.date_trunc("hour", "time")), ["slot"], measure, name=name)
+        return grouped_mean(df.withColumn("slot", hour_number("time")), ["slot"], measure, name=name)
 
     lags = hourly(traffic_readings, "intensity", "traffic").select(
         "slot", "traffic", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_hours")
     )
-    shifted = lags.withColumn("slot", F.expr("timestampadd(HOUR, lag_hours, slot)"))
+    shifted = lags.withColumn("slot", F.col("slot") + F.col("lag_hours"))
     joined = shifted.join(hourly(no2_readings, "no2", "no2"), "slot")
     return joined.groupBy("lag_hours").agg(
         F.count(F.lit(1)).alias("n_pairs"), pearson("traffic", "no2").alias("correlation")

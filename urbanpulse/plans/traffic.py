@@ -14,19 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import day_of_month, hour_of_day, weekday_index
-from urbanpulse.operators.aggregates import approx_quantiles, extremes, grouped_mean, mean_of_means, peak
+from urbanpulse.functions.calendar import LOCAL_OFFSET_SECONDS
+from urbanpulse.operators.aggregates import extremes, grouped_mean, mean_of_means, peak, quantiles
 from urbanpulse.operators.dedup import count_copies
 from urbanpulse.operators.quality import file_audit, validity_summary
 from urbanpulse.operators.validity import apply_range_rule
 from urbanpulse.plans.common import offset_readings, output_folder, persist
 from urbanpulse.sources.tables import read_lines
 from urbanpulse.sources.traffic import (
+    READING_COLUMNS,
     TRAFFIC_ANY_TIME_READINGS_SQL,
     TRAFFIC_READINGS_SQL,
+    TRAFFIC_TIMED_READINGS_SQL,
     classify_traffic_lines,
+    instant_readings,
     traffic_readings,
 )
-from urbanpulse.sources.writers import write_key_value_lines, write_table
+from urbanpulse.sources.writers import EXACT_TEXT, file_manifest, write_classified_lines, write_key_value_lines, write_table
 
 # Range rule in DuckDB: -1 and values above 5000 are missing.
 _RANGE = "CASE WHEN intensity <> -1 AND intensity <= 5000 THEN intensity END"
@@ -333,14 +337,14 @@ GROUP BY l.file_name
 
 
 def sensor_median_approx(readings: DataFrame) -> DataFrame:
-    """Approximate median per sensor under the range rule, with its exact count."""
-    return approx_quantiles(apply_range_rule(readings), ["sensor"], "intensity", {"median": 0.5}).select(
+    """Median per sensor under the range rule, with its count."""
+    return quantiles(apply_range_rule(readings), ["sensor"], "intensity", {"median": 0.5}).select(
         "sensor", "median", "n"
     )
 
 
 def sensor_median_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate median per sensor under the range rule."""
+    """Median per sensor under the range rule."""
     return sensor_median_approx(offset_readings(spark, base_dir))
 
 
@@ -360,16 +364,12 @@ def daily_distinct_sensors_approx_job(spark: SparkSession, base_dir: str) -> Dat
 def ingest_traffic_lines(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Typed readings table plus a quarantine of rejected non-blank lines.
 
-    No validity rule: raw intensities are kept.  Both tables are replaced on
-    every run, so re-running on the same input gives the same tables.
+    No validity rule: raw intensities are kept.  Both are replaced on every
+    run, so re-running on the same input gives the same tables.
     """
-    from urbanpulse.sources.traffic import READING_COLUMNS, rejected_lines
-
     folder = output_folder(spark, "ingest_traffic_lines", output)
     classified = classify_traffic_lines(read_lines(spark, base_dir, "traffic_lines"), "offset")
-    write_table(classified.filter("is_reading").select(*READING_COLUMNS), f"{folder}/readings")
-    write_table(rejected_lines(classified), f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/readings")
+    return write_classified_lines(classified, f"{folder}/lines", READING_COLUMNS)
 
 
 INGEST_TRAFFIC_LINES_SQL = TRAFFIC_READINGS_SQL
@@ -382,13 +382,11 @@ def publish_readings(readings: DataFrame, target: str) -> DataFrame:
     ``hdfs://``, ``file:``).  Returns the manifest of written objects with
     their row counts, read back from the objects themselves.
     """
-    from urbanpulse.sources.writers import file_manifest
-
     readings.select("sensor", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss").alias("time"), "intensity").write.mode(
         "overwrite"
-    ).option("header", True).csv(target)
+    ).option("header", True).options(**EXACT_TEXT).csv(target)
     written = readings.sparkSession.read.option("header", True).schema("sensor string, time string, intensity bigint").csv(target)
-    return file_manifest(written)
+    return file_manifest(written, target)
 
 
 def publish_dataset_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -412,33 +410,33 @@ def snapshot_time(file_name: Column) -> Column:
     return F.concat(rebuilt, F.lit(" "), hh, F.lit(":"), mm, F.lit(":00")).try_cast("timestamp_ntz")
 
 
-def arrival_delay_histogram(readings: DataFrame) -> DataFrame:
+def arrival_delay_histogram(readings: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> DataFrame:
     """How late readings arrive: ``delay_hours, n``.
 
-    ``delay_hours`` is the whole number of hours (rounded down) between a
-    reading's time and the end of the snapshot interval that delivered it;
-    readings in their own interval fall in bucket 0, late ones above it.
-    The shape of the tail tells how long a streaming watermark must wait.
-    Readings in files whose name carries no time are left out.
+    Reads ``file_name`` and ``instant``.  ``delay_hours`` is the whole number
+    of hours (rounded down) between a reading's instant and the end of the
+    snapshot interval that delivered it; readings in their own interval fall
+    in bucket 0, late ones above it.  The shape of the tail tells how long a
+    streaming watermark must wait.  File names give local time, at
+    ``offset_seconds`` from UTC; readings in files whose name carries no time
+    are counted under a null delay.
     """
-    # Wall-clock difference, computed without any session time-zone conversion.
-    delay_seconds = F.timestamp_diff("SECOND", F.col("time"), snapshot_time(F.col("file_name")))
-    return (
-        readings.withColumn("_d", delay_seconds)
-        .filter(F.col("_d").isNotNull())
-        .groupBy(F.floor(F.col("_d") / 3600).cast("int").alias("delay_hours"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    written = F.col("written")
+    clock = F.hour(written) * 3600 + F.minute(written) * 60
+    arrived = F.unix_date(written.cast("date")).cast("long") * 86400 + clock - offset_seconds
+    late = F.floor((arrived - F.unix_seconds("instant")) / 3600).cast("int")
+    timed = readings.select("instant", snapshot_time(F.col("file_name")).alias("written"))
+    return timed.groupBy(late.alias("delay_hours")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def arrival_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of how many hours after their time the readings arrived."""
-    return arrival_delay_histogram(offset_readings(spark, base_dir))
+    return arrival_delay_histogram(instant_readings(read_lines(spark, base_dir, "traffic_lines")))
 
 
 ARRIVAL_DELAY_SQL = f"""
-SELECT CAST(floor(epoch(ft - time) / 3600) AS INTEGER) AS delay_hours, count(*) AS n FROM (
-  SELECT time, try_strptime(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}H\\d{{2}}m)', 1), '%Y-%m-%dT%HH%Mm') AS ft
-  FROM ({TRAFFIC_READINGS_SQL})
-) WHERE ft IS NOT NULL GROUP BY 1
+SELECT CAST(floor(epoch(ft - INTERVAL 2 HOUR - instant) / 3600) AS INTEGER) AS delay_hours, count(*) AS n FROM (
+  SELECT instant, try_strptime(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}H\\d{{2}}m)', 1), '%Y-%m-%dT%HH%Mm') AS ft
+  FROM ({TRAFFIC_TIMED_READINGS_SQL})
+) GROUP BY 1
 """

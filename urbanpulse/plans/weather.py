@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from urbanpulse.plans.common import output_folder, persist
 from urbanpulse.sources.tables import read_lines
 from urbanpulse.sources.weather import ROW_COLUMNS, WEATHER_ROWS_SQL, classify_weather_lines, weather_rows
-from urbanpulse.sources.writers import write_key_value_lines, write_table
+from urbanpulse.sources.writers import write_classified_lines, write_key_value_lines
 
 
 def ingest_weather_lines(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows as a table; dropped non-blank lines (file and position) quarantined."""
     folder = output_folder(spark, "ingest_weather_lines", output)
     classified = classify_weather_lines(read_lines(spark, base_dir, "weather_lines"))
-    write_table(classified.filter("is_reading").select(*ROW_COLUMNS), f"{folder}/rows")
-    write_table(
-        classified.filter(~F.col("is_reading") & ~F.col("is_blank")).select("file_name", "line_no", "line"),
-        f"{folder}/quarantine",
-    )
-    return spark.read.parquet(f"{folder}/rows")
+    return write_classified_lines(classified, f"{folder}/lines", ROW_COLUMNS)
 
 
 INGEST_WEATHER_SQL = WEATHER_ROWS_SQL

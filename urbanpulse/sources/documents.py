@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions import absolute_instant, fractional_time, whole_number
 
-READINGS_SCHEMA = "array<map<string,string>>"
 
 # Stored layouts of the document feeds.
 TRAFFIC_DOC_SCHEMA = "doc_id bigint, hora string, sensor string, intensidad bigint"
@@ -51,11 +50,12 @@ def readings_array(lecturas: Column | str) -> Column:
     """Parse ``lecturas`` into ``array<map<string,string>>``.
 
     A single object is wrapped in ``[ ]`` first, so it becomes one reading
-    instead of being lost.
+    instead of being lost.  Elements are parsed one by one: one that is no
+    object becomes a null map and leaves the others alone.
     """
     text = F.col(lecturas) if isinstance(lecturas, str) else lecturas
     wrapped = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return F.from_json(wrapped, READINGS_SCHEMA)
+    return F.transform(F.from_json(wrapped, "array<string>"), lambda element: F.from_json(element, "map<string,string>"))
 
 
 def station_doc_reading_maps(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -47,35 +47,49 @@ def without_first_line(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") > 0)
 
 
-def split_file_contents(files: DataFrame, root: str) -> DataFrame:
-    """Explode ``(path, value)`` whole-file rows into numbered lines.
+def _decoded(path: Column) -> Column:
+    """A path from the file metadata, which percent-encodes it; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
-    Lines are the file text split on ``\\n``; a trailing empty line is kept,
-    and a carriage return stays part of its line.  ``file_name`` is the path
-    relative to ``root``.
+
+def scanned_lines(files: DataFrame, root: str) -> DataFrame:
+    """``file_name``, ``block`` and ``line`` of a text scan.
+
+    ``file_name`` is the path relative to ``root`` and ``block`` where the
+    split of the file starts that a line was read with.
     """
-    root_text = root.rstrip("/").replace("file://", "").replace("file:", "") + "/"
-    start = F.instr(F.col("path"), root_text) + F.lit(len(root_text))
-    relative = F.expr("substr(path, start_at)")
-    files = files.withColumn("start_at", start)
+    above = root.rstrip("/").replace("file://", "").replace("file:", "") + "/"
+    path = _decoded(F.col("_metadata.file_path"))
     return files.select(
-        relative.alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"),
-    ).select("file_name", F.col("line_no").cast("bigint").alias("line_no"), "line")
+        F.substr(path, F.instr(path, above) + F.lit(len(above))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """``file_name``, 0-based ``line_no`` and ``line`` of scanned lines.
+
+    Lines are counted within each split of a file, then moved by the number
+    of lines in the splits before it, so a file of any size is read by many
+    tasks.
+    """
+    placed = scanned.withColumn("row", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    moved = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(moved, ["file_name", "block"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_text_folder(spark: SparkSession, root: str, exclude: Iterable[str] = ()) -> DataFrame:
-    """Read every file under ``root`` whole and number its lines.
+    """Numbered lines of every file under ``root``, subfolders included.
 
-    Files whose base name is in ``exclude`` are filtered on the file
-    metadata, so they are skipped before any of their bytes are read.  Each
-    file is held whole by one task while its lines are numbered, which suits
-    snapshot files (one interval each); a feed of very large files is better
-    stored as a line table first.
+    Lines end with ``\\n``; a carriage return stays part of its line.  Files
+    whose base name is in ``exclude`` are left out by their metadata and
+    never opened.
     """
-    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(root)
+    files = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(root)
     names = [n for n in exclude if n]
     if names:
-        files = files.filter(~F.col("_metadata.file_name").isin(names))
-    files = files.select(F.col("_metadata.file_path").alias("path"), "value")
-    return split_file_contents(files, root)
+        files = files.filter(~_decoded(F.col("_metadata.file_name")).isin(names))
+    return numbered_lines(scanned_lines(files, root))

@@ -23,7 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanpulse.functions import field, is_blank, offset_local_time, split_fields, whole_number, zoneless_prefix_time
+from urbanpulse.functions import absolute_instant, field, is_blank, offset_local_time, split_fields, whole_number, zoneless_prefix_time
 from urbanpulse.sources.lines import excluding_files, without_first_line
 
 READING_COLUMNS = ["file_name", "line_no", "sensor", "time", "intensity"]
@@ -66,6 +66,13 @@ def traffic_readings(lines: DataFrame, time_style: str | None = "offset") -> Dat
     return classify_traffic_lines(lines, time_style).filter("is_reading").select(*READING_COLUMNS)
 
 
+def instant_readings(lines: DataFrame) -> DataFrame:
+    """Readings with their absolute time: ``file_name, line_no, sensor, instant, intensity``."""
+    readings = classify_traffic_lines(lines, "offset").filter("is_reading")
+    instant = absolute_instant(field(split_fields("line", ";"), 0))
+    return readings.select("file_name", "line_no", "sensor", instant.alias("instant"), "intensity")
+
+
 def folder_readings(lines: DataFrame, exclude_files: Iterable[str] = ()) -> DataFrame:
     """Readings the way the monthly folder job reads them.
 
@@ -76,16 +83,13 @@ def folder_readings(lines: DataFrame, exclude_files: Iterable[str] = ()) -> Data
     return traffic_readings(scanned, "folder")
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Non-blank lines that are not readings, for the quarantine table."""
-    return classified.filter(~F.col("is_reading") & ~F.col("is_blank")).select("file_name", "line_no", "line")
-
-
 # DuckDB SQL over the ``traffic_lines`` view: reading lines with the time
 # carrying an offset or Z (wall-clock kept), used to check the parser.
-TRAFFIC_READINGS_SQL = r"""
-SELECT file_name, line_no, sensor, time, intensity FROM (
-  SELECT file_name, line_no, f[2] AS sensor,
+TRAFFIC_TIMED_READINGS_SQL = r"""
+SELECT file_name, line_no, sensor, time, intensity,
+  timezone('UTC', CAST(regexp_replace(time_text, '([+-]\d\d)(\d\d)$', '\1:\2') AS TIMESTAMPTZ)) AS instant
+FROM (
+  SELECT file_name, line_no, f[2] AS sensor, f[1] AS time_text,
     CASE WHEN regexp_full_match(f[1], '\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)')
          THEN try_strptime(regexp_extract(f[1], '^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})', 1), '%Y-%m-%dT%H:%M:%S')
     END AS time,
@@ -97,6 +101,8 @@ SELECT file_name, line_no, sensor, time, intensity FROM (
 ) WHERE n_fields >= 4 AND time IS NOT NULL AND intensity IS NOT NULL
 """
 
+TRAFFIC_READINGS_SQL = f"SELECT file_name, line_no, sensor, time, intensity FROM ({TRAFFIC_TIMED_READINGS_SQL})"
+
 # Same, without looking at the time: every line with a whole-number intensity.
 TRAFFIC_ANY_TIME_READINGS_SQL = r"""
 SELECT file_name, line_no, sensor, intensity FROM (

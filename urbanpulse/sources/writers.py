@@ -13,12 +13,34 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions import key_value_line
 
+#: Keeps text in CSV files as stored; Spark trims it otherwise.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` (Parquet); re-running gives the same table."""
     df.write.mode("overwrite").parquet(path)
 
 
+def kept_lines(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` and ``is_reading`` of all but blank lines; rejected ones keep their raw ``line``."""
+    raw = F.when(~F.col("is_reading"), F.col("line")).alias("line")
+    return classified.filter(F.col("is_reading") | ~F.col("is_blank")).select(*columns, raw, "is_reading")
+
+
+def write_classified_lines(classified: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Stores readings and rejected lines in one pass; returns the readings read back.
+
+    They are two partitions of one table: ``path/is_reading=true`` holds
+    ``columns``, ``path/is_reading=false`` is the quarantine and also keeps
+    the raw ``line``.  Blank lines are left out.  Replaces earlier output.
+    """
+    rows = kept_lines(classified, columns)
+    rows.write.mode("overwrite").partitionBy("is_reading").parquet(path)
+    stored = classified.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.filter("is_reading").select(*columns)
+
+
 def write_key_value_lines(df: DataFrame, path: str, keys: Sequence[str], values: Sequence[str], sep: str = "\t") -> None:
     """One text line per row: JSON of the key, ``sep``, JSON of the value."""
     df.select(key_value_line(keys, values, sep).alias("value")).write.mode("overwrite").text(path)
@@ -53,12 +75,18 @@ def write_csv_with_header(df: DataFrame, path: str, header_names: Sequence[str]
         out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**EXACT_TEXT)
         .csv(path)
     )
 
 
-def file_manifest(df_written: DataFrame) -> DataFrame:
-    """Rows per written file: ``file_path, n_rows``, from the file metadata."""
-    return df_written.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("n_rows"))
+def file_manifest(df_written: DataFrame, path: str) -> DataFrame:
+    """Rows per file under ``path``: ``file_path, n_rows``, from the file metadata.
+
+    ``df_written`` reads the same files.  Those without rows count too: they
+    are found by listing, which opens none of them.
+    """
+    file_path = F.col("_metadata.file_path").alias("file_path")
+    counts = df_written.groupBy(file_path).agg(F.count(F.lit(1)).alias("n_rows"))
+    files = df_written.sparkSession.read.format("binaryFile").load(path).select(file_path)
+    return files.join(counts, "file_path", "left").select("file_path", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

@@ -43,15 +43,20 @@ def committed_batches(spark: SparkSession, root: str, column: str = EPOCH) -> li
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All committed batches of a table, or None before the first one."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(root)
-    except AnalysisException:
+def read_batches(spark: SparkSession, root: str, column: str = EPOCH) -> DataFrame | None:
+    """All committed batches of a table, or None if they hold no row.
+
+    A batch whose write has not completed stays invisible.
+    """
+    paths = [f"{root}/{column}={batch}" for batch in committed_batches(spark, root, column)]
+    if not paths:
         return None
+    try:
+        return spark.read.option("basePath", root).parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no batch wrote a file
+            return None
+        raise
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str], column: str = EPOCH) -> DataFrame:

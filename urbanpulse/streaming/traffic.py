@@ -1,8 +1,9 @@
-"""Streaming jobs over traffic snapshot files landing in a folder.
+"""Streaming jobs over traffic snapshots landing in a folder.
 
-Snapshot files are read whole as they land (``wholetext``), so a file is
-never split across micro-batches and its lines keep their 0-based numbers.
-Files are taken oldest first, at most ``files_per_trigger`` per micro-batch.
+Snapshots land as text files or as Parquet line tables, one folder level
+below the landing folder.  They are taken oldest first, at most
+``files_per_trigger`` per micro-batch, and read in splits, so a file may be
+of any size.
 """
 
 from __future__ import annotations
@@ -13,25 +14,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.functions import day_of_month, hour_of_day
 from urbanpulse.operators.validity import apply_range_rule
-from urbanpulse.sources.lines import split_file_contents
+from urbanpulse.sources.lines import numbered_lines, scanned_lines
 from urbanpulse.sources.traffic import READING_COLUMNS, classify_traffic_lines
+from urbanpulse.sources.writers import kept_lines
 from urbanpulse.streaming.tables import current_values, finish, read_batches, with_trigger, write_batch
 
+LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
-def snapshot_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 100) -> DataFrame:
-    """Streaming ``(file_name, line_no, line)`` of files landing under ``landing``.
 
-    ``landing`` holds one folder level of feeds (``landing/<feed>/<file>``);
-    ``file_name`` is the path relative to it.
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 100, fmt: str = "text") -> DataFrame:
+    """Lines landing under ``landing`` as a stream.
+
+    Text files give ``file_name`` (relative to ``landing``), ``block`` and
+    ``line``, which :func:`numbered_lines` numbers within a micro-batch;
+    other formats hold line tables with ``file_name``, ``line_no`` and ``line``.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(f"{landing.rstrip('/')}/*/*")
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    return split_file_contents(files, landing)
+    stream = spark.readStream.format(fmt).option("maxFilesPerTrigger", files_per_trigger)
+    folders = f"{landing.rstrip('/')}/*/*"
+    if fmt == "text":
+        return scanned_lines(stream.option("lineSep", "\n").load(folders), landing)
+    return stream.schema(LINE_SCHEMA).load(folders)
 
 
 def start_ingest(
@@ -40,35 +42,34 @@ def start_ingest(
     output: str,
     files_per_trigger: int = 100,
     available_now: bool = True,
+    fmt: str = "text",
 ) -> StreamingQuery:
-    """Append readings and quarantined lines of landing files to two tables.
+    """Append readings and rejected lines of landing snapshots to a table, in one pass.
 
-    ``output/readings`` holds ``file_name, line_no, sensor, time,
-    intensity`` (no validity rule); ``output/quarantine`` the non-blank lines
-    that do not parse.  Progress lives in ``output/checkpoint``.
+    :func:`ingested_readings` and :func:`quarantined_lines` read it.  No
+    validity rule is applied.  Progress lives in ``output/checkpoint``.
     """
-    classified = classify_traffic_lines(snapshot_file_stream(spark, landing, files_per_trigger), "offset")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.filter("is_reading").select(*READING_COLUMNS), f"{output}/readings", batch_id)
-            write_batch(
-                batch.filter(~F.col("is_reading") & ~F.col("is_blank")).select("file_name", "line_no", "line"),
-                f"{output}/quarantine",
-                batch_id,
-            )
-        finally:
-            batch.unpersist()
-
-    writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/checkpoint")
+        lines = numbered_lines(batch) if fmt == "text" else batch
+        rows = kept_lines(classify_traffic_lines(lines, "offset"), READING_COLUMNS)
+        write_batch(rows, f"{output}/lines", batch_id, partition_by=["is_reading"])
+
+    writer = line_stream(spark, landing, files_per_trigger, fmt).writeStream.foreachBatch(write)
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     return finish(with_trigger(writer, available_now).start(), available_now)
 
 
 def ingested_readings(spark: SparkSession, output: str) -> DataFrame | None:
     """All readings appended so far by :func:`start_ingest`."""
-    stored = read_batches(spark, f"{output}/readings")
-    return None if stored is None else stored.select(*READING_COLUMNS)
+    stored = read_batches(spark, f"{output}/lines")
+    return None if stored is None else stored.filter(F.col("is_reading").cast("boolean")).select(*READING_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame | None:
+    """All non-blank lines so far that :func:`start_ingest` could not parse."""
+    stored = read_batches(spark, f"{output}/lines")
+    return None if stored is None else stored.filter(~F.col("is_reading").cast("boolean")).select("file_name", "line_no", "line")
 
 
 def _start_running_aggregate(
@@ -87,21 +88,22 @@ def _start_running_aggregate(
     return finish(with_trigger(writer, available_now).start(), available_now)
 
 
-def _valid_stream_readings(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
-    lines = snapshot_file_stream(spark, landing, files_per_trigger)
+def _valid_stream_readings(spark: SparkSession, landing: str, files_per_trigger: int, fmt: str) -> DataFrame:
+    # Means do not depend on where a line stood in its file.
+    lines = line_stream(spark, landing, files_per_trigger, fmt).select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
     readings = classify_traffic_lines(lines, "offset").filter("is_reading").select(*READING_COLUMNS)
     return apply_range_rule(readings).filter(F.col("intensity").isNotNull())
 
 
 def start_sensor_daily_mean(
-    spark: SparkSession, landing: str, output: str, files_per_trigger: int = 100, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, files_per_trigger: int = 100, available_now: bool = True, fmt: str = "text"
 ) -> StreamingQuery:
     """Running mean and count per (sensor, day of month) under the range rule.
 
     No watermark: a late reading, however late, updates its own day.  The
     state is one row per (sensor, day), bounded by sensors x 31.
     """
-    readings = _valid_stream_readings(spark, landing, files_per_trigger)
+    readings = _valid_stream_readings(spark, landing, files_per_trigger, fmt)
     aggregated = readings.groupBy("sensor", day_of_month("time").alias("day")).agg(
         F.avg("intensity").alias("mean"), F.count("intensity").alias("n")
     )
@@ -114,10 +116,10 @@ def sensor_daily_mean_result(spark: SparkSession, output: str) -> DataFrame | No
 
 
 def start_day_hour_mean(
-    spark: SparkSession, landing: str, output: str, files_per_trigger: int = 100, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, files_per_trigger: int = 100, available_now: bool = True, fmt: str = "text"
 ) -> StreamingQuery:
     """Running pooled mean per (day, hour) under the range rule, truncated on output."""
-    readings = _valid_stream_readings(spark, landing, files_per_trigger)
+    readings = _valid_stream_readings(spark, landing, files_per_trigger, fmt)
     aggregated = readings.groupBy(day_of_month("time").alias("day"), hour_of_day("time").alias("hour")).agg(
         F.avg("intensity").cast("long").alias("mean")
     )
