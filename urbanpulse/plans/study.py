@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import day_of_month, hour_of_day
-from urbanpulse.functions.calendar import hour_number
+from urbanpulse.functions.calendar import hour_number, hour_start
 from urbanpulse.operators.aggregates import grouped_mean, positive_peak
 from urbanpulse.operators.correlate import linear_fit, pearson
 from urbanpulse.operators.validity import apply_sentinel_rule
@@ -27,6 +27,7 @@ from urbanpulse.plans.common import folder_scan_readings, no2_text_readings, out
 from urbanpulse.sources.no2 import NO2_LINE_READINGS_SQL
 from urbanpulse.sources.tables import read_lines
 from urbanpulse.sources.traffic import TRAFFIC_FOLDER_READINGS_SQL, folder_readings
+from urbanpulse.sources.weather import TIMED_WEATHER_ROWS_SQL, timed_weather_rows
 from urbanpulse.sources.writers import write_table
 
 # Most busy sensors listed by the top-sensors question.
@@ -435,3 +436,35 @@ l AS (SELECT slot + to_hours(lag) AS slot, lag AS lag_hours, traffic
 SELECT CAST(lag_hours AS INTEGER) AS lag_hours, count(*) AS n_pairs, {_pearson_sql('traffic', 'no2')} AS correlation
 FROM l JOIN n USING (slot) GROUP BY lag_hours
 """
+
+
+# --------------------------------------------------------------- hourly panel
+
+
+def city_hourly_panel(traffic_readings: DataFrame, no2_readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Means of all feeds per clock hour, side by side; null where a feed has no reading."""
+
+    def hourly(df: DataFrame, measures: dict[str, str]) -> DataFrame:
+        return df.groupBy(hour_start("time").alias("hour")).agg(*[F.avg(c).alias(name) for c, name in measures.items()])
+
+    panel = hourly(traffic_readings, {"intensity": "traffic"}).join(hourly(no2_readings, {"no2": "no2"}), "hour", "full")
+    measures = ["temperature", "pressure", "wind_max"]
+    panel = panel.join(hourly(weather, dict(zip(measures, measures))), "hour", "full")
+    return panel.select("hour", "traffic", "no2", *measures)
+
+
+def city_hourly_panel_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = (), output: str | None = None) -> DataFrame:
+    """One table of hourly traffic, NO2 and weather, the base for studying what drives pollution."""
+    weather = timed_weather_rows(read_lines(spark, base_dir, "weather_lines"))
+    panel = city_hourly_panel(_sentinel_readings(spark, base_dir, exclude_files), no2_text_readings(spark, base_dir), weather)
+    return persist(panel, output_folder(spark, "city_hourly_panel", output))
+
+
+CITY_HOURLY_PANEL_SQL = f"""
+WITH t AS (SELECT date_trunc('hour', time) AS hour, avg(intensity) AS traffic
+           FROM ({TRAFFIC_FOLDER_READINGS_SQL}) WHERE intensity NOT IN (-1, 5000) GROUP BY 1),
+n AS (SELECT date_trunc('hour', time) AS hour, avg(no2) AS no2 FROM ({NO2_LINE_READINGS_SQL}) GROUP BY 1),
+w AS (SELECT date_trunc('hour', time) AS hour, avg(temperature) AS temperature, avg(pressure) AS pressure, avg(wind_max) AS wind_max
+      FROM ({TIMED_WEATHER_ROWS_SQL}) GROUP BY 1)
+SELECT hour, traffic, no2, temperature, pressure, wind_max FROM t FULL JOIN n USING (hour) FULL JOIN w USING (hour)
+"""

@@ -54,11 +54,19 @@ def weather_observations(lines: DataFrame) -> DataFrame:
     return classify_weather_lines(lines).filter("is_reading").select("station", "date", "temperature", "pressure", "wind_max")
 
 
+def timed_weather_rows(lines: DataFrame) -> DataFrame:
+    """Kept rows that also have a valid date ``[1]`` and time ``[2]``: ``time, temperature, pressure, wind_max``."""
+    parts = split_fields("line", "\t")
+    text = F.concat_ws(" ", field(parts, 1), field(parts, 2))
+    time = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
+    rows = classify_weather_lines(lines).filter("is_reading").withColumn("time", time)
+    return rows.filter("time is not null").select("time", "temperature", "pressure", "wind_max")
+
+
 # DuckDB SQL over the ``weather_lines`` view: lines whose three measures parse.
-# (Station and date are fields [0] and [1] of the same lines.)
-WEATHER_ROWS_SQL = r"""
-SELECT file_name, line_no, temperature, pressure, wind_max FROM (
-  SELECT file_name, line_no,
+_WEATHER_LINES_SQL = r"""
+FROM (
+  SELECT file_name, line_no, f[2] || ' ' || f[3] AS time_text,
     CASE WHEN regexp_full_match(f[4], '\s*[+-]?\d+\s*') THEN TRY_CAST(regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS BIGINT) END AS temperature,
     CASE WHEN regexp_full_match(f[6], '\s*[+-]?\d+\s*') THEN TRY_CAST(regexp_replace(f[6], '^\s+|\s+$', '', 'g') AS BIGINT) END AS pressure,
     CASE WHEN regexp_full_match(f[10], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(regexp_replace(f[10], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS wind_max,
@@ -66,3 +74,14 @@ SELECT file_name, line_no, temperature, pressure, wind_max FROM (
   FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS f FROM weather_lines)
 ) WHERE n_fields >= 10 AND temperature IS NOT NULL AND pressure IS NOT NULL AND wind_max IS NOT NULL
 """
+
+# (Station and date are fields [0] and [1] of the same lines.)
+WEATHER_ROWS_SQL = f"SELECT file_name, line_no, temperature, pressure, wind_max {_WEATHER_LINES_SQL}"
+
+# Those with a valid date and time.
+TIMED_WEATHER_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT CASE WHEN regexp_full_match(time_text, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}') THEN try_strptime(time_text, '%Y-%m-%d %H:%M') END AS time,
+    temperature, pressure, wind_max {_WEATHER_LINES_SQL}
+) WHERE time IS NOT NULL
+"""
