@@ -28,7 +28,7 @@ from urbanpulse.sources.tables import read_docs
 SHINGLE_WORDS = 3
 RADIUS = 3
 #: Fingerprints of one bucket that are compared with another such share at a time.
-BUCKET_SHARE = 1024
+BUCKET_SHARE = 512
 _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 _HASH = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -166,7 +166,7 @@ def _links(rows: np.ndarray, starts: np.ndarray, radius: int) -> pa.RecordBatch:
     """Links of whole groups, a bounded number of comparisons at a time."""
     a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     sizes = np.diff(np.r_[starts, len(rows)])
-    turn = np.cumsum(sizes * -(-sizes // 64)) // 100_000
+    turn = np.cumsum(sizes * -(-sizes // 64)) // 16_000
     for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(turn)) + 1):
         if len(part):
             fps = rows[starts[part[0]] : starts[part[-1]] + sizes[part[-1]], 4]

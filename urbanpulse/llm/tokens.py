@@ -101,7 +101,7 @@ class Memo(dict):
     The most frequent words come early, so those kept answer nearly all calls.
     """
 
-    def __init__(self, answer, size: int = 600_000):
+    def __init__(self, answer, size: int = 200_000):
         super().__init__()
         self.answer, self.size = answer, size
 
