@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.session import materialize, run_folder
@@ -10,6 +12,8 @@ from urbanpulse.sources.no2 import no2_line_readings
 from urbanpulse.sources.tables import read_docs, read_lines
 from urbanpulse.sources.traffic import folder_readings, traffic_readings
 
+_log = logging.getLogger(__name__)
+
 
 def offset_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic readings whose time carries an offset or Z."""
@@ -33,7 +37,11 @@ def traffic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def output_folder(spark: SparkSession, job: str, output: str | None) -> str:
     """The given output folder, or a fresh one for this run of ``job``."""
-    return output.rstrip("/") if output else run_folder(spark, job)
+    if output:
+        return output.rstrip("/")
+    folder = run_folder(spark, job)
+    _log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def persist(df: DataFrame, folder: str, name: str = "result") -> DataFrame:

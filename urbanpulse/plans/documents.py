@@ -25,11 +25,14 @@ from urbanpulse.operators.dedup import first_per_key
 from urbanpulse.operators.quality import station_docs_quality
 from urbanpulse.plans.common import offset_readings, output_folder, persist, traffic_documents
 from urbanpulse.sources.documents import (
+    STATION_DOC_SCHEMA,
     STATION_DOC_ELEMENTS_SQL,
     STATION_DOC_FLAT_SQL,
     STATION_DOC_READINGS_SQL,
     TRAFFIC_DOC_FIRSTS_SQL,
+    classify_traffic_documents,
     flatten_station_docs,
+    scan_documents,
     station_doc_readings,
 )
 from urbanpulse.sources.no2 import (
@@ -40,9 +43,9 @@ from urbanpulse.sources.no2 import (
     no2_hourly_readings,
     no2_line_readings,
 )
-from urbanpulse.sources.tables import read_docs, read_lines
+from urbanpulse.sources.tables import read_docs, read_lines, table_path
 from urbanpulse.sources.traffic import TRAFFIC_READINGS_SQL
-from urbanpulse.sources.writers import write_csv_with_header, write_ordered_lines, write_table, write_text_lines
+from urbanpulse.sources.writers import write_classified_lines, write_csv_with_header, write_ordered_lines, write_table, write_text_lines
 from urbanpulse.streaming.first_wins import merge_batches, read_first_wins
 
 _log = logging.getLogger(__name__)
@@ -168,6 +171,20 @@ SELECT sensor, day, text_mean, doc_mean FROM t FULL OUTER JOIN d USING (sensor,
 """
 
 
+def ingest_traffic_documents(spark: SparkSession, export: str, output: str | None = None) -> DataFrame:
+    """Loads traffic documents exported as JSON Lines into a typed table.
+
+    No document is dropped.  The table ``output/traffic_docs.parquet`` also
+    holds, as a partition of its own (``is_reading=false``), the non-blank
+    lines that are no JSON object; having no sensor, they do not count in the
+    jobs that read traffic documents from ``output``.
+    """
+    folder = output_folder(spark, "ingest_traffic_documents", output)
+    lines = spark.read.option("lineSep", "\n").text(export).withColumnRenamed("value", "line")
+    columns = ["doc_id", "hora", "sensor", "intensidad", "instant"]
+    return write_classified_lines(classify_traffic_documents(lines), table_path(folder, "traffic_docs"), columns)
+
+
 # --------------------------------------------------------- station documents
 
 
@@ -182,6 +199,25 @@ def union_collections(collections: Sequence[DataFrame]) -> DataFrame:
     return merged
 
 
+def merge_collections_job(
+    spark: SparkSession, root: str, collections: Sequence[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Merges station collections that are stored apart, as JSON Lines in ``root/coleccion=<name>``.
+
+    Takes all collections or only the named ones, whose folders alone are
+    read.  A field that a collection lacks is null; every document stays.
+    Replaces ``output/station_docs.parquet``, so the station document jobs can
+    run on ``output``, and logs the number of documents.
+    """
+    folder = output_folder(spark, "station_collections_merge", output)
+    docs = scan_documents(spark, root, STATION_DOC_SCHEMA, ["coleccion", "doc_id", "nombre", "lecturas"])
+    if collections is not None:
+        docs = docs.filter(F.col("coleccion").isin(list(collections)))
+    merged = persist(docs, folder, "station_docs.parquet")
+    _log.info("merged station documents: %d", merged.count())
+    return merged
+
+
 def station_docs_count(docs: DataFrame) -> DataFrame:
     """Exact number of merged documents (repeats, empty and unnamed included)."""
     return docs.agg(F.count(F.lit(1)).alias("n"))

@@ -10,6 +10,8 @@ tab, JSON value, the layout downstream MapReduce-style consumers read.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from urbanpulse.operators.dedup import count_copies
 from urbanpulse.operators.quality import file_audit, validity_summary
 from urbanpulse.operators.validity import apply_range_rule
 from urbanpulse.plans.common import offset_readings, output_folder, persist
+from urbanpulse.sources.lines import read_text_folder
 from urbanpulse.sources.tables import read_lines
 from urbanpulse.sources.traffic import (
     READING_COLUMNS,
@@ -361,6 +364,19 @@ def daily_distinct_sensors_approx_job(spark: SparkSession, base_dir: str) -> Dat
 # ------------------------------------------------------------ ingest, publish
 
 
+def folder_to_lines_job(
+    spark: SparkSession, folder: str, exclude_files: Iterable[str] = (), output: str | None = None
+) -> DataFrame:
+    """Turns a folder of traffic snapshot files into the line table of the other traffic jobs.
+
+    They run on ``output``, where the table is written as
+    ``traffic_lines.parquet``.  Files named in ``exclude_files`` are never
+    opened.
+    """
+    target = output_folder(spark, "traffic_folder_to_lines", output)
+    return persist(read_text_folder(spark, folder, exclude_files), target, "traffic_lines.parquet")
+
+
 def ingest_traffic_lines(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Typed readings table plus a quarantine of rejected non-blank lines.
 

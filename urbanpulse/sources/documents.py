@@ -38,6 +38,26 @@ def scan_documents(
     return df.select(*fields) if fields else df
 
 
+def classify_traffic_documents(lines: DataFrame) -> DataFrame:
+    """Typed traffic documents of JSON text in ``line``, one object per line.
+
+    Returns the fields of the traffic document table, ``instant`` (null unless
+    ``HORA`` is a valid time with ``Z`` or an offset), the raw ``line``,
+    ``is_reading`` (the line is a JSON object) and ``is_blank``.
+    """
+    line = F.col("line")
+    parsed = lines.select("line", F.from_json(F.when(line.rlike(r"^\s*\{"), line), "map<string,string>").alias("doc"))
+    return parsed.select(
+        whole_number(F.col("doc")["doc_id"]).alias("doc_id"),
+        F.col("doc")["HORA"].alias("hora"),
+        F.col("doc")["sensor"].alias("sensor"),
+        whole_number(F.col("doc")["intensidad"]).alias("intensidad"),
+        "line",
+        F.col("doc").isNotNull().alias("is_reading"),
+        line.rlike(r"^\s*$").alias("is_blank"),
+    ).withColumn("instant", absolute_instant("hora"))
+
+
 def traffic_doc_readings(docs: DataFrame) -> DataFrame:
     """``doc_id, sensor, instant, intensity`` of usable traffic documents."""
     return (
