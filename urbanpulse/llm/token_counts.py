@@ -51,7 +51,10 @@ class PrefixCounts:
             raise ValueError(f"{path} is no plain byte-level vocabulary")
         tokens = self.library.get_vocab(with_added_tokens=False)
         self.starts = {t for t in tokens if self._encodes_to(t, [t])}
-        self.longest = max(map(len, self.starts))
+        self.reach: dict[str, int] = {}  # length of the longest token with these last three characters
+        for t in self.starts:
+            if len(t) > 2:
+                self.reach[t[-3:]] = max(len(t), self.reach.get(t[-3:], 0))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.heads: dict[str, tuple[list[str], list[int]]] = {}
         self.by_word = Memo(self._word)
@@ -81,9 +84,9 @@ class PrefixCounts:
 
     def _extend(self, word: str, last: list[str], counts: list[int]) -> tuple[list[str], list[int]]:
         """Adds the last token and the count of each longer prefix, up to the whole word."""
-        starts, pairs = self.starts, self.pairs
+        starts, pairs, reach = self.starts, self.pairs, self.reach
         for end in range(len(last), len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - reach.get(word[max(0, end - 3) : end], 2)), end):
                 token = word[start:end]
                 if token in starts:
                     fits = pairs.get((last[start], token)) if start else True
