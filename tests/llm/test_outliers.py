@@ -53,6 +53,17 @@ def test_junk_goes_and_ordinary_texts_stay(corpus):
     assert ids == {*range(600), 1004}
 
 
+@pytest.mark.parametrize("copies", ["equal", "varied"])
+def test_a_third_of_junk_does_not_become_the_norm(spark, copies):
+    """Made-up junk of symbols makes up a third of a group, as copies of one text or with small changes."""
+    numbers = random.Random(6)
+    texts = [_ordinary(numbers, numbers.randint(80, 400)) for _ in range(400)]
+    junk = ["".join(numbers.choices("#*$%&|<>", k=6)) for _ in range(300)]
+    texts += [" ".join(junk[: 300 - (i % 40 if copies == "varied" else 0)]) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in typical_documents(docs).collect()} == set(range(400))
+
+
 def test_every_row_is_judged(corpus):
     statistics = with_text_statistics(corpus)
     rows = judge(statistics, robust_estimates(statistics)).collect()

@@ -2,13 +2,14 @@
 
 Every document is described by a few statistics of its text.  For each
 language and source, a minimum-covariance-determinant estimate describes the
-central three quarters of the documents, so that junk cannot widen the norm it
-is measured against.  Documents far from it by Mahalanobis distance are
-rejected.  Everything is built from column expressions and aggregations.
+half of the documents that lies closest together, so that junk cannot widen
+the norm it is measured against.  Documents far from it by Mahalanobis distance
+are rejected.  Everything is built from column expressions and aggregations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +25,13 @@ MAX_REPEATED_PERCENT = 50
 #: Mahalanobis distance beyond which a document is rejected.
 MAX_DISTANCE = 7.0
 #: Share of a group's documents that the estimate describes.
-CORE_SHARE = 0.75
-#: Makes the covariance of the core that of all, for normal data in five dimensions and a core of 0.75.
-CORE_CORRECTION = 1.41
-STEPS = 4
+CORE_SHARE = 0.5
+#: Makes the covariance of the core that of all, for normal data in five dimensions and a core of 0.5.
+CORE_CORRECTION = 1.91
+#: Centres that the search for the core starts from: the medians, and documents drawn by hash.
+STARTS = 5
+#: A search ends when a step lowers the logarithm of its determinant's root by less.
+SETTLED = 0.005
 #: Smaller groups are judged by all documents of their language.
 MIN_GROUP = 200
 BROADCAST_GROUPS = 10_000
@@ -102,7 +106,10 @@ def _squared_distance() -> Column:
 
 
 def _with_factor(estimates: DataFrame) -> DataFrame:
-    """Replaces the covariances ``c..`` of each group by their Cholesky factor ``l..``, floors added."""
+    """Replaces the covariances ``c..`` of each group by their Cholesky factor ``l..``, floors added.
+
+    Adds ``size``, the logarithm of the root of the determinant.
+    """
     floors = [floor for _, floor in FEATURES.values()]
     for i in range(len(FEATURES)):
         for j in range(i + 1):
@@ -111,7 +118,8 @@ def _with_factor(estimates: DataFrame) -> DataFrame:
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             value = F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2))) if i == j else rest / F.col(f"l{j}{j}")
             estimates = estimates.withColumn(f"l{i}{j}", value)
-    return estimates.drop(*(f"c{i}{j}" for i, j in _PAIRS))
+    size = sum((F.log(f"l{i}{i}") for i in range(1, len(FEATURES))), F.log("l00"))
+    return estimates.withColumn("size", size).drop(*(f"c{i}{j}" for i, j in _PAIRS))
 
 
 def _bounded(groups: DataFrame) -> DataFrame:
@@ -122,43 +130,58 @@ def _bounded(groups: DataFrame) -> DataFrame:
 def robust_estimates(statistics: DataFrame) -> DataFrame:
     """Centre and spread of typical documents for each language and source.
 
-    Reads ``lang``, ``source`` and the statistics.  Starts from the medians
-    with the floors as spread; each step then takes the documents nearest to
-    the last estimate and estimates anew from them.  Null languages and
-    sources form groups of their own.  Returns one row per language and source.
+    Reads ``lang``, ``source`` and the statistics.  Only documents that pass
+    the base rules count, and those with equal statistics count once: many
+    copies of one text have no spread and would always be the tightest half.
+    From each start, every step takes the half nearest to the last estimate
+    and estimates anew from it, until the determinant no longer falls; the
+    smallest determinant wins.  Null languages and sources form groups of
+    their own.  Returns one row per language and source, without an estimate
+    if no document of the group passes.
     """
     checkpoint_root(statistics.sparkSession)
-    points = statistics.select("lang", "source", _features().alias("x")).checkpoint()
+    points = statistics.select("lang", "source", F.when(~base_failed(), _features()).alias("x")).checkpoint()
     own = F.when(F.col("n") >= MIN_GROUP, F.xxhash64("lang", F.lit(1), "source")).otherwise(F.xxhash64("lang", F.lit(0)))
-    members = points.groupBy("lang", "source").agg(F.count("*").alias("n")).select(
+    members = points.groupBy("lang", "source").agg(F.count("x").alias("n")).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), own.alias("group")
     ).checkpoint()
     in_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    grouped = points.join(_bounded(members), in_group).select("group", "x")
-
     # Small groups lie in the pool of their language together with its other small groups.
+    grouped = points.where("x is not null").join(_bounded(members), in_group).select("group", "x").distinct().checkpoint()
+
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(len(FEATURES))))
+    centres = F.array(medians, *(F.min_by("x", F.xxhash64("x", F.lit(i))) for i in range(1, STARTS)))
     no_spread = [F.lit(0.0).alias(f"c{i}{j}") for i, j in _PAIRS]
-    estimates = _with_factor(grouped.groupBy("group").agg(medians.alias("mean")).select("*", *no_spread)).checkpoint()
-    for _ in range(STEPS):
-        measured = grouped.join(_bounded(estimates), "group").select("group", "x", _squared_distance().alias("d"))
-        limits = measured.groupBy("group").agg(F.percentile_approx("d", CORE_SHARE).alias("limit")).checkpoint()
-        core = measured.join(_bounded(limits), "group").where("d <= limit")
-        means = F.array(*(F.avg(F.col("x")[i]) for i in range(len(FEATURES))))
-        spread = [F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i, j in _PAIRS]
-        estimates = _with_factor(core.groupBy("group").agg(means.alias("mean"), *spread)).checkpoint()
-    return members.join(estimates, "group").drop("group")
+    starts = grouped.groupBy("group").agg(centres.alias("centres")).select("group", F.posexplode("centres").alias("start", "mean"), *no_spread)
+    moving, settled = _with_factor(starts).withColumn("size", F.lit(float("inf"))).checkpoint(), []
+    means = F.array(*(F.avg(F.col("x")[i]) for i in range(len(FEATURES))))
+    spread = [F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i, j in _PAIRS]
+    while not settled or not moving.isEmpty():
+        measured = grouped.join(_bounded(moving), "group").select("group", "start", "x", F.col("size").alias("last"), _squared_distance().alias("d"))
+        limits = measured.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE).alias("limit")).checkpoint()
+        core = measured.join(_bounded(limits), ["group", "start"]).where("d <= limit")
+        stepped = _with_factor(core.groupBy("group", "start").agg(means.alias("mean"), *spread, F.max("last").alias("last"))).checkpoint()
+        falls = F.col("size") < F.col("last") - SETTLED
+        settled.append(stepped.where(~falls))
+        moving = stepped.where(falls).drop("last")
+    ends = reduce(DataFrame.union, settled)
+    estimate = F.struct("mean", *(f"l{i}{j}" for i in range(len(FEATURES)) for j in range(i + 1)))
+    best = ends.groupBy("group").agg(F.min_by(estimate, F.struct("size", "start")).alias("best")).select("group", "best.*")
+    return members.join(best, "group", "left").drop("group")
 
 
 def judge(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Adds ``base_failed``, ``distance`` and ``kept`` to documents with statistics."""
+    """Adds ``base_failed``, ``distance`` and ``kept`` to documents with statistics.
+
+    The distance is infinite where the group has no estimate.
+    """
     in_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     columns = [c for c in statistics.columns if c not in ("base_failed", "distance", "kept")]
     return (
         statistics.select(*columns)
         .join(_bounded(estimates.checkpoint()), in_group)
         .withColumn("x", _features())
-        .select(*columns, base_failed().alias("base_failed"), F.sqrt(_squared_distance()).alias("distance"))
+        .select(*columns, base_failed().alias("base_failed"), F.coalesce(F.sqrt(_squared_distance()), F.lit(float("inf"))).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
     )
 
