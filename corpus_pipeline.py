@@ -1,7 +1,8 @@
 """Turns a table of raw documents into packed training sequences.
 
 Each stage works on everything that the stage before it kept.  All stages but
-the last return documents with the columns they got; the last returns the
+the last return documents with the columns they got, to which the mix adds
+their position in training; the last returns the
 pieces of documents with their token ids and their place in a sequence.
 """
 
@@ -9,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanpulse.llm.curriculum import mixed_texts
+from urbanpulse.llm.curriculum import positioned_texts
 from urbanpulse.llm.language_id import in_known_language
 from urbanpulse.llm.outliers import typical_documents
-from urbanpulse.llm.packing import pack_sequences, token_windows
+from urbanpulse.llm.packing import pack_in_order
 from urbanpulse.llm.simhash import without_near_duplicates
 from urbanpulse.llm.tokens import tokenizer_path
 from urbanpulse.session import materialize, run_folder
@@ -36,12 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and thins out sources to their target weights, in training order."""
-    return mixed_texts(docs)
+    return positioned_texts(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenizes the documents and packs them into sequences."""
-    return pack_sequences(token_windows(docs, tokenizer_path("word_bpe_49k.json")))
+    """Tokenizes the documents and packs them into sequences that follow the training order."""
+    return pack_in_order(docs, tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [

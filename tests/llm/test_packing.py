@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from urbanpulse.llm.packing import OpenSequences, pack_sequences, token_windows
+from urbanpulse.llm.packing import OpenSequences, pack_in_order, pack_sequences, token_windows
 from urbanpulse.llm.tokens import END_OF_DOCUMENT, tokenizer_path
 
 # Made-up texts: null, empty, blank, repeated, short and far longer than a sequence.
@@ -53,6 +53,26 @@ def test_sequences_have_no_gaps_or_overlaps(spark, vocabulary):
         assert end <= 64
 
 
+def test_sequences_follow_the_training_order(spark, vocabulary):
+    """Every made-up document is read twice, half the training apart."""
+    numbers = random.Random(9)
+    texts = ["word " * numbers.randint(1, 90) for _ in range(400)]
+    rows = [(i % 400, texts[i % 400], i / 800) for i in range(800)]
+    numbers.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, position double")
+    packed = pack_in_order(docs, vocabulary, 64, 8).collect()
+    assert sum(r.length for r in packed) == sum(r.doc_tokens for r in packed if r.start == 0)
+    place = {s: i for i, s in enumerate(sorted({r.sequence_id for r in packed}))}
+    readings, filled = defaultdict(list), defaultdict(int)
+    for r in packed:
+        filled[r.sequence_id] += r.length
+        if r.start == 0:
+            readings[r.doc_id].append(place[r.sequence_id] / len(place))
+    assert max(filled.values()) <= 64
+    assert all(max(r) - min(r) == pytest.approx(0.5, abs=0.1) for r in readings.values())
+    assert all(min(r) == pytest.approx(i / 800, abs=0.1) for i, r in readings.items())
+
+
 def test_every_piece_goes_to_the_tightest_open_sequence():
     numbers = random.Random(5)
     tree, rooms = OpenSequences(100), []

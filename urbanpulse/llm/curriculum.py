@@ -117,14 +117,19 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The mixed corpus itself, in training order, with the columns of ``docs``.
+    """The mixed corpus itself, in training order, with the columns of ``docs``."""
+    return positioned_texts(docs).select(*docs.columns)
+
+
+def positioned_texts(docs: DataFrame) -> DataFrame:
+    """The mixed corpus in training order, with the ``position`` of every reading.
 
     A document appears as often as the mix reads it; where a reading ends
     within a document, its text does too.
     """
     mixed = in_training_order(mix_sources(docs.withColumn("size", word_count("text"))))
     text = F.when(F.col("words") < F.col("size"), first_words("text", F.col("words"))).otherwise(F.col("text"))
-    return mixed.withColumn("text", text).select(*docs.columns)
+    return mixed.withColumn("text", text).select(*docs.columns, "position")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

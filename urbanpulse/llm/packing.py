@@ -22,6 +22,8 @@ from urbanpulse.llm.workers import map_batches
 from urbanpulse.sources.tables import read_docs
 
 CAPACITY = 4096
+#: Sequences' worth of consecutive documents that are packed together where order counts.
+RANGE_SEQUENCES = 256
 WINDOW_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -134,6 +136,47 @@ def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return map_batches(ordered, place, schema)
 
 
+def pack_in_order(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, range_sequences: int = RANGE_SEQUENCES) -> DataFrame:
+    """Tokenizes documents and packs them so that sequences follow ``position``.
+
+    Reads ``doc_id``, ``text`` and ``position``.  Consecutive documents that
+    fill ``range_sequences`` sequences are packed together, longest pieces
+    first, and ``sequence_id`` rises from one such range to the next.  Returns
+    the columns of ``token_windows`` with ``sequence_id`` and ``offset``.
+    """
+    ordered = docs.select("doc_id", "text", "position").repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    pieces = token_windows(ordered, tokenizer, capacity)
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    at = pieces.columns.index("length")
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting, tokens = [], 0
+        for batch in batches:
+            start = 0
+            for end, length in enumerate(batch.column(at).to_pylist(), 1):
+                tokens += length
+                if tokens >= range_sequences * capacity:
+                    yield pa.Table.from_batches([*waiting, batch.slice(start, end - start)])
+                    waiting, tokens, start = [], 0, end
+            if start < batch.num_rows:
+                waiting.append(batch.slice(start))
+        if waiting:
+            yield pa.Table.from_batches(waiting)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for table in ranges(batches):
+            open_sequences, lengths = OpenSequences(capacity), table.column(at).to_numpy()
+            placed = np.empty((len(lengths), 2), np.int64)
+            for i in np.argsort(-lengths, kind="stable"):
+                placed[i] = open_sequences.place(int(lengths[i]))
+            table = table.append_column("sequence_id", pa.array(placed[:, 0] + first)).append_column("offset", pa.array(placed[:, 1]))
+            yield from table.to_batches()
+            first += open_sequences.count
+
+    return map_batches(pieces, place, schema)
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
     windows = token_windows(read_docs(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
