@@ -47,6 +47,17 @@ def test_mined_combinations_judge_other_urls(spark):
     assert (rows[401].matched, rows[401].verdict) == (None, "allow")
 
 
+def test_tokens_far_along_a_url_count(spark):
+    """Made-up sites with long hosts and paths, of which only blocked ones have ``casino`` at the end."""
+    long = "/".join(f"p{'abcdefghijklmnopqrst'[i]}" for i in range(20))
+    urls = [f"http://s{i}.a.b.c.d.net/en/{i}/{long}/casino/x" for i in range(100)] + [f"http://s{i}.example.com/de/{i}/y/casino" for i in range(100)]
+    urls += [f"http://s{i}.a.b.c.d.org/fr/en/{i}/{long}/x/y" for i in range(200)]
+    urls += ["http://other.io/en/2024/casino/x", "http://other.io/en/2024/news/x"]
+    rows = {r.page_id: r for r in filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
+    assert (rows[400].matched, rows[400].verdict) == ("path:0 path:casino", "block")
+    assert (rows[401].matched, rows[401].verdict) == (None, "allow")
+
+
 def test_url_filter_on_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
 

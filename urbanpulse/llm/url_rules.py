@@ -1,17 +1,18 @@
 """URL filter: written rules first, then association rules mined from what they decide.
 
-The written rules label the URLs they fit.  FP-growth finds combinations of
-URL tokens that nearly always come with a blocked URL, and these combinations
-judge the URLs that no written rule covers.
+The written rules label the URLs they fit.  Combinations of
+URL tokens that nearly always come with a blocked URL then judge the URLs that
+no written rule covers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,7 +25,8 @@ from urbanpulse.sources.tables import read_docs
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BLOCKED = "blocked"
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.95
-HOST_LABELS, PATH_PARTS = 4, 2
+#: Tokens that may have to come together before a URL counts as blocked.
+MAX_RULE_TOKENS = 3
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -45,13 +47,9 @@ def written_rule(rules: dict[str, str]) -> Column:
 
 
 def url_tokens() -> Column:
-    """Distinct tokens of a URL: its last host labels and first path parts, numbers written as ``0``.
-
-    A fixed number of tokens bounds how many combinations can be frequent.
-    """
-    labels = F.slice(F.reverse(F.split("host", r"\.")), F.lit(1), F.lit(HOST_LABELS))
-    parts = F.slice(F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda p: p != ""), F.lit(1), F.lit(PATH_PARTS))
-    hosts = F.transform(F.filter(labels, lambda x: x != ""), lambda x: F.concat(F.lit("host:"), x))
+    """Distinct tokens of a URL: all its host labels and path parts, numbers in the path written as ``0``."""
+    parts = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda p: p != "")
+    hosts = F.transform(F.filter(F.split("host", r"\."), lambda x: x != ""), lambda x: F.concat(F.lit("host:"), x))
     return F.array_distinct(F.concat(hosts, F.transform(parts, lambda x: F.concat(F.lit("path:"), x))))
 
 
@@ -59,33 +57,90 @@ def mine_blocking_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, m
     """Token combinations that mark blocked URLs; reads ``tokens`` and the boolean ``blocked``.
 
     Keeps combinations in at least ``min_support`` of all rows, blocked in at
-    least ``min_confidence`` of them.  A combination that blocked URLs only
-    ever show together with a further token says nothing about URLs without
-    it, so the longer one stands for it; then those that a shorter one implies
-    go.  Their number is bounded by the support and the tokens of a URL, not
-    by the number of URLs.
+    least ``min_confidence`` of them.  They grow token by token, up to
+    ``MAX_RULE_TOKENS``, and only while they are frequent and not yet sure: that
+    and the support bound their number, however long the URLs are.  Each then
+    takes on all tokens that blocked URLs only ever show together with it, as
+    it says nothing about URLs without them; those that a shorter one implies go.
     """
-    items = labelled.select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select("antecedent", "support").collect()
-    support = {frozenset(r.antecedent): r.support for r in rules}
-    narrower = {c - {token} for c, share in support.items() for token in c if support.get(c - {token}) == share}
+    labelled = labelled.select("tokens", "blocked")
+    least = max(1, math.ceil(min_support * labelled.count()))
+    unsure: set[tuple[str, ...]] = {()}
+    support: dict[tuple[str, ...], int] = {}
+    frequent: set[str] = set()
+    for size in range(1, MAX_RULE_TOKENS + 1):
+        grown = _count(labelled, lambda tokens, size=size, unsure=frozenset(unsure): _grown(tokens, unsure, size))
+        rows = grown.where(F.col("blocked") >= least).collect()
+        if size == 1:
+            frequent = {r.tokens[0] for r in rows}
+        support |= {tuple(r.tokens): r.blocked for r in rows if r.blocked >= min_confidence * r.n}
+        longer = {tuple(r.tokens) for r in rows} - support.keys()
+        if not longer:
+            break
+        unsure |= longer
+    if not support:
+        return []
+
+    index = _by_last_token(support)
+
+    def together(tokens: list[str]) -> list[tuple[str, ...]]:
+        own = set(tokens)
+        return [(*c, t) for last in own for c in index.get(last, ()) if own.issuperset(c) for t in own & frequent]
+
+    closed = {c: set(c) for c in support}
+    for r in _count(labelled.where("blocked"), together).collect():
+        if r.blocked == support[tuple(r.tokens[:-1])]:
+            closed[tuple(r.tokens[:-1])].add(r.tokens[-1])
     kept: list[frozenset[str]] = []
-    for combination in sorted(support.keys() - narrower, key=lambda c: (len(c), sorted(c))):
+    for combination in sorted(set(map(frozenset, closed.values())), key=lambda c: (len(c), sorted(c))):
         if not any(shorter <= combination for shorter in kept):
             kept.append(combination)
     return kept
 
 
+def _grown(tokens: list[str], unsure: frozenset[tuple[str, ...]], size: int) -> list[tuple[str, ...]]:
+    """The sorted combinations of ``size`` tokens whose beginnings are all in ``unsure``."""
+    own = sorted(t for t in set(tokens) if size == 1 or (t,) in unsure)
+    found: list[tuple[str, ...]] = [()]
+    for _ in range(size):
+        found = [(*c, t) for c in found if c in unsure for t in own if not c or t > c[-1]]
+    return found
+
+
+def _count(labelled: DataFrame, combine: Callable[[list[str]], list[tuple[str, ...]]]) -> DataFrame:
+    """How many rows, and how many blocked ones, have each combination that ``combine`` makes of their tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                n, blocked = Counter(), Counter()
+                for tokens, is_blocked in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    found = combine(tokens)
+                    n.update(found)
+                    if is_blocked:
+                        blocked.update(found)
+                columns = [pa.array(map(list, n), pa.list_(pa.string())), pa.array([blocked[c] for c in n], pa.int64()), pa.array(n.values(), pa.int64())]
+                yield pa.record_batch(columns, names=["tokens", "blocked", "n"])
+
+    counted = map_batches(labelled, count, "tokens array<string>, blocked long, n long")
+    return counted.groupBy("tokens").agg(F.sum("blocked").alias("blocked"), F.sum("n").alias("n"))
+
+
+def _by_last_token(combinations: Iterable[Collection[str]]) -> dict[str, list]:
+    """Combinations by their alphabetically last token."""
+    index: dict[str, list] = {}
+    for combination in combinations:
+        index.setdefault(max(combination), []).append(combination)
+    return index
+
+
 def match_combinations(urls: DataFrame, combinations: list[frozenset[str]]) -> DataFrame:
     """Adds ``matched``: the first combination whose tokens the URL all has, else null; reads ``tokens``.
 
     Combinations are looked up by their alphabetically last token, so a URL
     is compared with those only that it shares this token with.
     """
-    index: dict[str, list[frozenset[str]]] = {}
-    for combination in combinations:
-        index.setdefault(max(combination), []).append(combination)
+    index = _by_last_token(combinations)
     urls = urls.drop("matched")
     at = urls.columns.index("tokens")
 
