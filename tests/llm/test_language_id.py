@@ -46,6 +46,12 @@ def test_texts_in_no_language(spark, labelled):
     assert [found[i].lang_rejected for i in range(6)] == [True] * 5 + [False]
 
 
+def test_the_limit_learns_from_all_documents(labelled):
+    few, all_ = train_language_models(labelled, calibration_docs=2), train_language_models(labelled)
+    assert np.isfinite(few.typical).all() and np.isfinite(few.limit)
+    assert few.typical.tolist() == all_.typical.tolist() and few.limit == all_.limit
+
+
 def test_filter_keeps_rows_and_columns(labelled):
     kept = in_known_language(labelled)
     assert kept.columns == labelled.columns

@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from urbanpulse.llm.workers import map_batches
+from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
 
 UNKNOWN = "und"
 DISCOUNT = 0.75
-#: Labelled documents on which scores and the limit are calibrated; the models themselves learn from all.
+#: Labelled documents on which the sharpness of scores is calibrated; the models and the limit learn from all.
 CALIBRATION_DOCS = 10_000
 #: Share of a language's own documents within the limit, and how much further a text may lie.
 TYPICAL_SHARE, TOLERANCE = 0.999, 4.0
+#: Accuracy of approximate percentiles: ranks are off by at most one part in so many.
+_RANKS = 100_000
 _CHUNK = 1 << 20
 
 
@@ -97,11 +100,7 @@ class LanguageModels:
         return -total / len(keys)
 
     def calibrate(self, own: np.ndarray, lengths: np.ndarray, entropies: np.ndarray) -> None:
-        """Fits scores and the rejection limit to texts of known language (an index into ``languages``)."""
-        best = entropies[np.arange(len(own)), own]
-        self.typical = np.array([np.median(best[own == i]) if (own == i).any() else np.inf for i in range(len(self.languages))])
-        excess = (best - self.typical[own]) * np.sqrt(lengths)
-        self.limit = TOLERANCE * max(1.0, float(np.quantile(excess, TYPICAL_SHARE)))
+        """Fits the sharpness of scores to texts of known language (an index into ``languages``)."""
         losses = {s: -np.log(self._shares(entropies, lengths, s)[np.arange(len(own)), own] + 1e-9).mean() for s in 2.0 ** np.arange(-3, 5)}
         self.sharpness = min(losses, key=losses.get)
 
@@ -149,19 +148,33 @@ def train_language_models(labelled: DataFrame, calibration_docs: int = CALIBRATI
     if not languages:
         return models
 
+    checkpoint_root(labelled.sparkSession)
     shared = labelled.sparkSession.sparkContext.broadcast(models)
+    place = {lang: i for i, lang in enumerate(languages)}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(lang, len(k), shared.value.cross_entropies(k).tolist()) for text, lang in zip(batch.column(0), batch.column(1).to_pylist()) if len(k := trigrams(text.as_py()))]
-            columns = list(zip(*rows)) or [[], [], []]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.list_(pa.float64())))], names=["lang", "n", "h"])
+            rows = []
+            for text, lang, sampled in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if len(k := trigrams(text.as_py())):
+                    h = shared.value.cross_entropies(k)
+                    rows.append((lang, len(k), h[place[lang]], h.tolist() if sampled else None))
+            columns = list(zip(*rows)) or [[], [], [], []]
+            types = (pa.string(), pa.int64(), pa.float64(), pa.list_(pa.float64()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "n", "own", "h"])
 
     share = min(1.0, calibration_docs / max(1, labelled.count()))
-    measured = map_batches(labelled.where(F.rand(1) < share), measure, "lang string, n long, h array<double>").toPandas()
-    if len(measured):
-        own = np.searchsorted(np.array(languages, object), measured["lang"].to_numpy(object))
-        models.calibrate(own, measured["n"].to_numpy(), np.array(measured["h"].tolist()))
+    chosen = labelled.withColumn("sampled", F.rand(1) < share)
+    measured = map_batches(chosen, measure, "lang string, n long, own double, h array<double>").checkpoint()
+    typical = measured.groupBy("lang").agg(F.percentile_approx("own", 0.5, _RANKS).alias("typical")).checkpoint()
+    for row in typical.collect():
+        models.typical[place[row.lang]] = row.typical
+    excess = (F.col("own") - F.col("typical")) * F.sqrt("n")
+    highest = measured.join(F.broadcast(typical), "lang").agg(F.percentile_approx(excess, TYPICAL_SHARE, _RANKS)).first()[0]
+    models.limit = TOLERANCE * max(1.0, highest)
+    sample = measured.where("h is not null").toPandas()
+    if len(sample):
+        models.calibrate(sample["lang"].map(place).to_numpy(), sample["n"].to_numpy(), np.array(sample["h"].tolist()))
     return models
 
 
