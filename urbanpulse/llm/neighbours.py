@@ -103,37 +103,66 @@ def probes_needed(points: np.ndarray, graph: np.ndarray, weights: np.ndarray, re
 
     Few where vectors form clusters, most where they are spread evenly.
     """
-    scores = points / np.linalg.norm(points, axis=1, keepdims=True) @ weights[:-1] + weights[-1]
+    scores = part_scores(points, weights)
     ranks = np.argsort(np.argsort(-scores, axis=1, kind="stable"), axis=1)
     needed = np.sort(ranks[np.arange(len(points))[:, None], scores.argmax(1)[graph]], axis=None)
     return 1 + int(needed[int(recall * (len(needed) - 1))]) if len(needed) else weights.shape[1]
 
 
-def _route(vectors: DataFrame, weights: np.ndarray, probes: int) -> DataFrame:
-    """One row for each vector and each of its ``probes`` most probable parts."""
+def part_scores(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How probable each part is for each point, as the classifier's scores."""
+    return points / np.linalg.norm(points, axis=1, keepdims=True) @ weights[:-1] + weights[-1]
+
+
+def sure_scores(queries: np.ndarray, parts: np.ndarray, sample: np.ndarray, homes: np.ndarray, k: int) -> np.ndarray:
+    """A score that at least ``k`` other vectors in a query's parts reach.
+
+    ``sample`` are different stored vectors and ``homes`` their parts.  One
+    more than ``k`` must reach it, as the query itself may be among them.
+    """
+    found = np.full(len(queries), -np.inf)
+    for first in range(0, len(queries) if len(sample) > k else 0, 64):
+        near = queries[first : first + 64] @ sample.T
+        searched = np.zeros((len(near), max(homes.max(), parts.max()) + 1), bool)
+        np.put_along_axis(searched, parts[first : first + 64], True, axis=1)
+        near[~searched[:, homes]] = -np.inf
+        found[first : first + 64] = np.partition(near, -k - 1, axis=1)[:, -k - 1]
+    return found - 1e-9 * np.abs(np.where(np.isfinite(found), found, 0))
+
+
+def _route(vectors: DataFrame, weights: np.ndarray, probes: int, sample: np.ndarray, k: int = 0) -> DataFrame:
+    """One row for each vector and each of its ``probes`` most probable parts.
+
+    For queries, with ``k``, each row also has a score that their ``k`` nearest reach.
+    """
+    homes = part_scores(sample, weights).argmax(axis=1)
 
     def route(batches):
         for batch in batches:
             points = _matrix(batch.column(1))
-            scores = points / np.linalg.norm(points, axis=1, keepdims=True) @ weights[:-1] + weights[-1]
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :probes]
+            best = np.argsort(-part_scores(points, weights), axis=1, kind="stable")[:, :probes]
+            sure = sure_scores(points, best, sample, homes, k) if k and len(points) else np.zeros(len(points))
             rows = pa.array(np.repeat(np.arange(len(points)), best.shape[1]))
-            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(best.ravel().astype(np.int32))]
-            yield pa.record_batch(columns, names=["vec_id", "embedding", "part"])
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(best.ravel().astype(np.int32)), pa.array(sure).take(rows)]
+            yield pa.record_batch(columns, names=["vec_id", "embedding", "part", "sure"])
 
-    return map_batches(vectors, route, "vec_id long, embedding array<float>, part int")
+    return map_batches(vectors, route, "vec_id long, embedding array<float>, part int, sure double")
 
 
-def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` nearest points of each query but itself: query ids, ids and scores; ties go to smaller ids."""
+def nearest(query_ids: np.ndarray, queries: np.ndarray, sure: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest points of each query but itself that reach its ``sure`` score.
+
+    Returns query ids, ids and scores; ties go to smaller ids.
+    """
     found = []
     for first in range(0, len(queries), 64):
         own, own_ids = queries[first : first + 64], query_ids[first : first + 64]
         near = own @ points.T
-        near[own_ids[:, None] == ids] = -np.inf
+        near[(own_ids[:, None] == ids) | (near < sure[first : first + 64, None])] = -np.inf
         last = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
         # Products may differ in their last bits by position; all that could tie are scored alike below.
-        row, at = np.nonzero((near >= last[:, None] - 1e-9 * np.abs(last[:, None])) & (near > -np.inf))
+        last = np.where(np.isfinite(last), last - 1e-9 * np.abs(last), -np.inf)
+        row, at = np.nonzero((near >= last[:, None]) & (near > -np.inf))
         score = (own[row] * points[at]).sum(1)
         order = np.lexsort((ids[at], -score, row))
         row, at, score = row[order], at[order], score[order]
@@ -151,7 +180,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     finds all others if they are fewer than ``k`` or fill few parts.
 
     Parts that hold many vectors or queries are cut into shares, and each pair
-    of shares meets in a group of its own.  The driver holds the sample only.
+    of shares meets in a group of its own.  It returns only what is as near as
+    the ``k`` nearest sampled vectors in the query's parts.  The driver holds
+    the sample only.
     """
     checkpoint_root(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), is_query.alias("is_query")).where(usable(F.col("embedding")))
@@ -165,20 +196,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     weights = fit_router(points, balanced_partition(points, graph, parts), parts)
     probes = probes_needed(points, graph, weights)
 
-    stored = _route(vectors.select("vec_id", "embedding"), weights, 1).checkpoint()
-    asked = _route(vectors.where("is_query").select("vec_id", "embedding"), weights, probes).checkpoint()
+    stored = _route(vectors.select("vec_id", "embedding"), weights, 1, points).checkpoint()
+    asked = _route(vectors.where("is_query").select("vec_id", "embedding"), weights, probes, points, k).checkpoint()
     shares = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / SHARE_ROWS).cast("int").alias(name))
     cuts = F.broadcast(shares(stored, "shares").join(shares(asked, "query_shares"), "part"))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int")
         each = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return df.join(cuts, "part").select("vec_id", "embedding", "part", mine.alias(own), each.alias(other)).groupBy("part", "shares", "query_shares")
+        return df.join(cuts, "part").select("vec_id", "embedding", "sure", "part", mine.alias(own), each.alias(other)).groupBy("part", "shares", "query_shares")
 
     def search(queries: pa.Table, index: pa.Table) -> pa.Table:
         empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         both = queries.num_rows and index.num_rows
-        found = nearest(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), index["vec_id"].to_numpy(), _matrix(index["embedding"]), k) if both else empty
+        found = nearest(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), queries["sure"].to_numpy(), index["vec_id"].to_numpy(), _matrix(index["embedding"]), k) if both else empty
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     matches = dealt(asked, "query_shares", "shares").cogroup(dealt(stored, "shares", "query_shares")).applyInArrow(search, MATCH_SCHEMA)
