@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.functions import absolute_instant, field, is_blank, offset_local_time, split_fields, whole_number, zoneless_prefix_time
@@ -31,6 +31,15 @@ READING_COLUMNS = ["file_name", "line_no", "sensor", "time", "intensity"]
 _TIME_PARSERS = {"offset": offset_local_time, "folder": zoneless_prefix_time}
 
 
+# Snapshot files are named after their delivery: 2023-05-09T07H30m.csv.
+DELIVERED = r"^(?s:.*)(\d{4}-\d{2}-\d{2})T(\d{2})H(\d{2})m\.csv$"
+
+
+def delivery_time(file_name: Column | str) -> Column:
+    """The local time that a snapshot file's name ends in; null if it ends otherwise."""
+    return F.when(F.col(file_name).rlike(DELIVERED), F.regexp_replace(file_name, DELIVERED, "$1 $2:$3:00").try_cast("timestamp_ntz"))
+
+
 def classify_traffic_lines(lines: DataFrame, time_style: str | None = "offset") -> DataFrame:
     """Every line with its parsed fields and an ``is_reading`` flag.
 
