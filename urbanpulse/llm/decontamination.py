@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import materialize, run_folder
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 WINDOW = 10
 #: Bytes of test items that are looked for in one pass over the documents.

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.vectors import is_complete, products, whole_components
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import materialize, run_folder
+from urbanpulse.workers import map_batches
 
 POSITIVES, NEGATIVES = 5, 3
 #: A negative scores between these shares of its positive's score, in percent.

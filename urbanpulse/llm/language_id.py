@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 UNKNOWN = "und"
 DISCOUNT = 0.75

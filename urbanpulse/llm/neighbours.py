@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 NEIGHBOURS = 20
 #: Vectors on whose neighbour graph the partition is learned; the index holds all.

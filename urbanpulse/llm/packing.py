@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from urbanpulse.llm.tokens import END_OF_DOCUMENT, encoder, tokenizer_path
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 CAPACITY = 4096
 #: Sequences' worth of consecutive documents that are packed together where order counts.

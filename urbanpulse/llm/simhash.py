@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.components import component_stars
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 SHINGLE_WORDS = 3
 RADIUS = 3

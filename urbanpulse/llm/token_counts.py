@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.tokens import Memo, Vocabulary, byte_characters, pieces, tokenizer_path
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 TOKEN_LIMIT = 1024
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, chars_within long, prefix_steps binary"

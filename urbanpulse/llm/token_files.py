@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.tokens import END_OF_DOCUMENT, encoder, tokenizer_path
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import materialize, run_folder
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 BLOCK = 1024
 #: Share of a block's ids that its packed width must hold.

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 #: Host (with its subdomains) and path prefix of each rule, and what it decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from urbanpulse.llm.vectors import is_complete, whole_components
-from urbanpulse.llm.workers import map_batches
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
+from urbanpulse.workers import map_batches
 
 PARTS, ENTRIES, ROUNDS = 16, 64, 2
 #: Leaves of the trie that are visited together; bounds the distances held at a time.
