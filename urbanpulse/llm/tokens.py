@@ -120,11 +120,14 @@ def encoder(path: str):
     def packed(ids) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    by_word = Memo(lambda word: packed([token.id for token in vocabulary.merged(word)]))
-
     def encode(piece: str) -> bytes:
         words = vocabulary.words(piece)
-        return packed(vocabulary.ids(piece)) if words is None else b"".join(map(by_word.__getitem__, words))
-
-    by_piece = Memo(encode)
-    return lambda text: b"".join(map(by_piece.__getitem__, pieces(text))) if text else b""
+        if words is None:
+            return packed(vocabulary.ids(piece))
+        if words == [piece]:
+            return packed([token.id for token in vocabulary.merged(piece)])
+        return b"".join(map(known.__getitem__, words))
+
+    # Most pieces are single words, so pieces and the words within them share one store.
+    known = Memo(encode, 600_000)
+    return lambda text: b"".join(map(known.__getitem__, pieces(text))) if text else b""
