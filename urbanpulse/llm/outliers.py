@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.words import WORD
-from urbanpulse.session import checkpoint_root
+from urbanpulse.session import checkpoint_root, materialize, run_folder
 from urbanpulse.sources.tables import read_docs
 
 SYMBOLS = "#*$%&|<>"
@@ -189,10 +189,11 @@ def judge(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
 def typical_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns.
 
-    Documents and statistics are stored together, so each text is read once.
+    Documents and statistics are stored together, so each text is read once;
+    the estimates read the stored statistics alone.
     """
-    checkpoint_root(docs.sparkSession)
-    statistics = with_text_statistics(docs).checkpoint()
+    spark = docs.sparkSession
+    statistics = materialize(with_text_statistics(docs), f"{run_folder(spark, 'text_statistics')}/documents")
     return judge(statistics, robust_estimates(statistics)).where("kept").select(*docs.columns)
 
 
