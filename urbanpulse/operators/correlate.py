@@ -1,4 +1,4 @@
-"""Relating two series: joins on a shared bucket, Pearson correlation, OLS line.
+"""Relating two series: Pearson correlation, OLS line.
 
 The correlation and fit are written with the ``regr_*`` aggregates, which
 skip pairs with a null side, and ``try_divide``, so a constant series or too
@@ -7,8 +7,6 @@ few pairs gives null instead of a division error under ANSI mode.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +16,6 @@ def pearson(x: str, y: str) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
-def join_series(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two bucketed series (each one row per bucket) on their buckets.
-
-    Both sides are aggregates, so they are small next to the readings they
-    came from; the optimizer broadcasts them when its size estimate allows.
-    """
-    return left.join(right, list(on), how)
-
-
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x`` with its R^2.
 

@@ -11,6 +11,7 @@ from urbanpulse.functions import hour_of_day
 from urbanpulse.functions.calendar import hour_start
 from urbanpulse.operators.validity import apply_range_rule
 from urbanpulse.plans.common import no2_text_readings, offset_readings, output_folder, persist
+from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.no2 import NO2_LINE_READINGS_SQL
 from urbanpulse.sources.tables import read_lines
 from urbanpulse.sources.traffic import TRAFFIC_READINGS_SQL, TRAFFIC_TIMED_READINGS_SQL, instant_readings
@@ -53,8 +54,11 @@ def sensor_outages(readings: DataFrame, limit_minutes: int = OUTAGE_MINUTES) ->
     many tasks.
     """
     seconds = F.unix_seconds("instant")
-    valid = apply_range_rule(readings).groupBy("sensor", seconds.alias("at"), F.floor(seconds / 3600).alias("hour")).agg(F.count("intensity").alias("n"))
-    feed_end = readings.agg(F.max(seconds)).first()[0]
+    checkpoint_root(readings.sparkSession)
+    counted = apply_range_rule(readings).groupBy("sensor", seconds.alias("at"), F.floor(seconds / 3600).alias("hour")).agg(F.count("intensity").alias("n"))
+    # Stored, since all that follows reads it and the lines are costly to parse.
+    valid = counted.checkpoint()
+    feed_end = valid.agg(F.max("at")).first()[0]
     heard = valid.filter("n > 0").select("sensor", "hour", "at")
     firsts = heard.groupBy("sensor", "hour").agg(F.min("at").alias("first"))
     later = firsts.select("sensor", "hour", F.lead("first").over(Window.partitionBy("sensor").orderBy("hour")).alias("later"))
@@ -117,16 +121,20 @@ SELECT sensor, time, intensity, median, spread FROM s WHERE abs(intensity - medi
 """
 
 
-def week_forecast(readings: DataFrame, start: dt.datetime) -> DataFrame:
-    """Hourly traffic of every sensor in the week from ``start``, beside its forecast from earlier readings.
+def hourly_traffic(readings: DataFrame) -> DataFrame:
+    """Mean valid intensity per ``sensor`` and clock ``hour``, as ``actual``."""
+    valid = apply_range_rule(readings).filter("intensity is not null")
+    return valid.groupBy("sensor", hour_start("time").alias("hour")).agg(F.avg("intensity").alias("actual"))
+
+
+def week_forecast(hourly: DataFrame, start: dt.datetime) -> DataFrame:
+    """Hourly traffic of every sensor in the week from ``start``, beside its forecast from earlier hours.
 
     The forecast is the sensor's mean at that hour of the week, drawn towards
     its mean at that hour of day and that one towards its overall mean, each
-    with the weight of one more hour seen.  Sensors without earlier readings
-    have no row.
+    with the weight of one more hour seen.  Sensors without earlier hours have
+    no row.  ``hourly`` comes from ``hourly_traffic`` and is read several times.
     """
-    valid = apply_range_rule(readings).filter("intensity is not null")
-    hourly = valid.groupBy("sensor", hour_start("time").alias("hour")).agg(F.avg("intensity").alias("actual"))
     hourly = hourly.withColumns({"clock": F.hour("hour"), "weekday": F.weekday("hour")})
     begin = F.lit(start.isoformat()).cast("timestamp_ntz")
     past = hourly.filter(F.col("hour") < begin)
@@ -150,6 +158,7 @@ def week_forecast_job(spark: SparkSession, base_dir: str, start: dt.datetime = d
     The mean absolute error is written beside the forecast, under ``error``.
     """
     folder = output_folder(spark, "traffic_week_forecast", output)
-    result = persist(week_forecast(offset_readings(spark, base_dir), start), folder)
+    hourly = persist(hourly_traffic(offset_readings(spark, base_dir)), folder, "hourly")
+    result = persist(week_forecast(hourly, start), folder)
     persist(result.agg(F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mean_absolute_error")), folder, "error")
     return result

@@ -62,10 +62,12 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> tuple[Da
     """K-means over weekly shapes: ``sensor, cluster, level, n, distance``.
 
     ``distance`` is the Euclidean distance of the sensor's shape to its
-    cluster centre.
+    cluster centre.  There must be at least ``k`` different shapes.
     """
     # One row per sensor, read by every k-means iteration.
     features = profiles.withColumn("features", array_to_vector("profile")).persist()
+    if (n_shapes := features.select("profile").distinct().count()) < k:
+        raise ValueError(f"{n_shapes} different weekly shapes do not make {k} clusters")
     model = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="cluster").fit(features)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     centers_col = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])
@@ -133,6 +135,8 @@ def no2_from_traffic(traffic_readings: DataFrame, no2_readings: DataFrame, held_
     # One row per hour of the month: small, and read by every fitting pass.
     features = hourly_features(traffic_readings, no2_readings).persist()
     train, test = split_by_last_days(features, held_out_days)
+    if train.isEmpty():
+        raise ValueError(f"all {features.select('date').distinct().count()} dates that both feeds have are held out; hold out fewer than {held_out_days}")
     fitted = no2_model_pipeline().fit(train)
     # The baseline is one number (the training mean), attached as a literal.
     baseline = train.agg(F.avg("no2")).first()[0]

@@ -22,6 +22,7 @@ from urbanpulse.functions import day_of_month, hour_of_day
 from urbanpulse.functions.calendar import hour_number, hour_start
 from urbanpulse.operators.aggregates import grouped_mean, positive_peak
 from urbanpulse.operators.correlate import linear_fit, pearson
+from urbanpulse.operators.ordering import first_rows
 from urbanpulse.operators.validity import apply_sentinel_rule
 from urbanpulse.plans.common import folder_scan_readings, no2_text_readings, output_folder, persist
 from urbanpulse.sources.no2 import NO2_LINE_READINGS_SQL
@@ -193,9 +194,16 @@ def traffic_daily_series(readings: DataFrame) -> DataFrame:
     return grouped_mean(_with_day(readings), ["day"], "intensity", name="traffic")
 
 
-def traffic_pooled_daily_mean_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
-    """Daily pooled traffic mean from the folder scan, ordered by day."""
-    return traffic_daily_series(_sentinel_readings(spark, base_dir, exclude_files)).orderBy("day")
+def _by_day(series: DataFrame, limit: int | None) -> DataFrame:
+    """A daily series ordered by day, or its first ``limit`` days."""
+    return series.orderBy("day") if limit is None else first_rows(series, ["day"], limit)
+
+
+def traffic_pooled_daily_mean_job(
+    spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = (), limit: int | None = None
+) -> DataFrame:
+    """Daily pooled traffic mean from the folder scan, ordered by day; the first ``limit`` days if given."""
+    return _by_day(traffic_daily_series(_sentinel_readings(spark, base_dir, exclude_files)), limit)
 
 
 TRAFFIC_DAILY_SQL = f"""
@@ -209,9 +217,9 @@ def no2_daily_series(readings: DataFrame) -> DataFrame:
     return grouped_mean(_with_day(readings), ["day"], "no2", name="no2")
 
 
-def no2_pooled_daily_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily pooled NO2 mean from the text export, ordered by day."""
-    return no2_daily_series(no2_text_readings(spark, base_dir)).orderBy("day")
+def no2_pooled_daily_mean_job(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
+    """Daily pooled NO2 mean from the text export, ordered by day; the first ``limit`` days if given."""
+    return _by_day(no2_daily_series(no2_text_readings(spark, base_dir)), limit)
 
 
 NO2_DAILY_SQL = f"""
@@ -242,23 +250,24 @@ def correlation(joined: DataFrame, x: str = "traffic", y: str = "no2") -> DataFr
     return joined.agg(pearson(x, y).alias("correlation"))
 
 
-def daily_correlation(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The joined daily table and its correlation."""
-    joined = daily_join_job(spark, base_dir, exclude_files)
-    return joined, correlation(joined)
-
-
-def daily_correlation_job(
+def daily_correlation(
     spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = (), output: str | None = None
-) -> DataFrame:
-    """Pearson correlation of the daily traffic and NO2 series.
+) -> tuple[DataFrame, DataFrame]:
+    """The joined daily table and its correlation.
 
-    The joined daily table it is computed from is written beside it
-    (``output/daily_join``), so the pairs behind the number can be checked.
+    Both are written, under ``daily_join`` and ``correlation``, so the pairs
+    behind the number can be checked.
     """
     folder = output_folder(spark, "traffic_no2_correlation", output)
     joined = persist(daily_join_job(spark, base_dir, exclude_files), folder, "daily_join")
-    return persist(correlation(joined), folder, "correlation")
+    return joined, persist(correlation(joined), folder, "correlation")
+
+
+def daily_correlation_job(
+    spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = (), output: str | None = None
+) -> DataFrame:
+    """Pearson correlation of the daily traffic and NO2 series; ``daily_correlation`` also returns the joined table."""
+    return daily_correlation(spark, base_dir, exclude_files, output)[1]
 
 
 def _pearson_sql(x: str, y: str) -> str:
@@ -298,12 +307,12 @@ SELECT count(*) AS n_pairs, {_pearson_sql('traffic', 'no2')} AS correlation FROM
 
 
 def station_correlation(traffic_readings: DataFrame, no2_readings: DataFrame) -> DataFrame:
-    """Per NO2 station: days shared with pooled traffic and their correlation."""
+    """Per NO2 station: days shared with pooled traffic, which may be none, and their correlation."""
     traffic_daily = traffic_daily_series(traffic_readings)
     station_daily = grouped_mean(_with_day(no2_readings), ["station", "day"], "no2", name="no2")
-    joined = join_on_bucket(station_daily, traffic_daily, ["day"])
+    joined = join_on_bucket(station_daily, traffic_daily, ["day"], "left")
     return joined.groupBy("station").agg(
-        F.count(F.lit(1)).alias("n_days"), pearson("traffic", "no2").alias("correlation")
+        F.count("traffic").alias("n_days"), pearson("traffic", "no2").alias("correlation")
     )
 
 
@@ -314,8 +323,8 @@ def station_correlation_job(spark: SparkSession, base_dir: str, exclude_files: I
 
 STATION_CORRELATION_SQL = f"""
 WITH n AS (SELECT station, day(time) AS day, avg(no2) AS no2 FROM ({NO2_LINE_READINGS_SQL}) GROUP BY 1, 2)
-SELECT station, count(*) AS n_days, {_pearson_sql('traffic', 'no2')} AS correlation
-FROM n JOIN ({TRAFFIC_DAILY_SQL}) t USING (day) GROUP BY station
+SELECT station, count(traffic) AS n_days, {_pearson_sql('traffic', 'no2')} AS correlation
+FROM n LEFT JOIN ({TRAFFIC_DAILY_SQL}) t USING (day) GROUP BY station
 """
 
 

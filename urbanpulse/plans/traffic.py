@@ -22,7 +22,7 @@ from urbanpulse.operators.dedup import count_copies
 from urbanpulse.operators.quality import file_audit, validity_summary
 from urbanpulse.operators.validity import apply_range_rule
 from urbanpulse.plans.common import offset_readings, output_folder, persist
-from urbanpulse.sources.lines import read_text_folder
+from urbanpulse.sources.lines import hidden_files, read_text_folder
 from urbanpulse.sources.tables import read_lines
 from urbanpulse.sources.traffic import (
     READING_COLUMNS,
@@ -351,7 +351,7 @@ def sensor_median_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensor_median_approx(offset_readings(spark, base_dir))
 
 
-def daily_distinct_sensors_approx(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_distinct_sensors_approx(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sensors per day of month (HyperLogLog++)."""
     return _with_day(readings).groupBy("day").agg(F.approx_count_distinct("sensor", rsd).alias("n_sensors"))
 
@@ -371,8 +371,12 @@ def folder_to_lines_job(
 
     They run on ``output``, where the table is written as
     ``traffic_lines.parquet``.  Files named in ``exclude_files`` are never
-    opened.
+    opened.  Spark passes over names that start with ``_`` or ``.``, so the
+    job stops if the folder holds such files that are not excluded.
     """
+    exclude_files = tuple(exclude_files)
+    if passed_over := [path for path in hidden_files(spark, folder) if path.rpartition("/")[2] not in exclude_files]:
+        raise ValueError(f"rename or exclude files that Spark would not read: {', '.join(passed_over[:10])}")
     target = output_folder(spark, "traffic_folder_to_lines", output)
     return persist(read_text_folder(spark, folder, exclude_files), target, "traffic_lines.parquet")
 
@@ -401,7 +405,9 @@ def publish_readings(readings: DataFrame, target: str) -> DataFrame:
     readings.select("sensor", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss").alias("time"), "intensity").write.mode(
         "overwrite"
     ).option("header", True).options(**EXACT_TEXT).csv(target)
-    written = readings.sparkSession.read.option("header", True).schema("sensor string, time string, intensity bigint").csv(target)
+    # A sensor id may hold line breaks, so a row is not a line.
+    rows = readings.sparkSession.read.options(header=True, multiLine=True, lineSep="\n")
+    written = rows.schema("sensor string, time string, intensity bigint").csv(target)
     return file_manifest(written, target)
 
 

@@ -7,6 +7,7 @@ in batch, and files streaming into a landing folder.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,6 +82,19 @@ def numbered_lines(scanned: DataFrame) -> DataFrame:
     return placed.join(moved, ["file_name", "block"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
+def hidden_files(spark: SparkSession, root: str) -> list[str]:
+    """Files with content under ``root`` that Spark's readers pass over because of their name or folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    above, found = len(path.toUri().getPath().rstrip("/")), []
+    while listed.hasNext():
+        file = listed.next()
+        name = file.getPath().toUri().getPath()[above:]
+        if re.search(r"/[_.]", name) and file.getLen():
+            found.append(name.lstrip("/"))
+    return found
+
+
 def read_text_folder(spark: SparkSession, root: str, exclude: Iterable[str] = ()) -> DataFrame:
     """Numbered lines of every file under ``root``, subfolders included.
 
