@@ -79,3 +79,11 @@ def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert prefix_token_counts(docs, path).collect() == []
     assert read_token_files(write_token_files(docs, os.path.join(scratch, "none"), path)).collect() == []
+
+
+def test_folders_in_the_notation_of_spark():
+    from urbanpulse.llm.token_files import plain_uri
+
+    names = {"/data/x": "file:///data/x", "file:/data/x": "file:///data/x", "file:///data/x": "file:///data/x", "hdfs://n/x": "hdfs://n/x"}
+    names |= {f"{scheme}://bucket/x": "s3://bucket/x" for scheme in ("s3", "s3a", "s3n")} | {"gs://bucket/s3a:x": "gs://bucket/s3a:x"}
+    assert {uri: plain_uri(uri) for uri in names} == names

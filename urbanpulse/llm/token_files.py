@@ -127,8 +127,13 @@ def read_token_file(source) -> Iterator[tuple[int, int, bytes]]:
         before += count
 
 
+def plain_uri(uri: str) -> str:
+    """A URI as Arrow names it: paths are files, and Hadoop's ``s3a`` and ``s3n`` are ``s3``."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^(file:)?/+", "file:///", uri))
+
+
 def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", uri))
+    return FileSystem.from_uri(plain_uri(uri))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
