@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from urbanpulse.functions import day_of_month, hour_of_day
 from urbanpulse.functions.calendar import hour_number, hour_start
 from urbanpulse.operators.aggregates import grouped_mean, positive_peak
-from urbanpulse.operators.correlate import linear_fit, pearson
+from urbanpulse.operators.correlate import least_squares, linear_fit, pearson
 from urbanpulse.operators.ordering import first_rows
 from urbanpulse.operators.validity import apply_sentinel_rule
 from urbanpulse.plans.common import folder_scan_readings, no2_text_readings, output_folder, persist
@@ -462,11 +462,14 @@ def city_hourly_panel(traffic_readings: DataFrame, no2_readings: DataFrame, weat
     return panel.select("hour", "traffic", "no2", *measures)
 
 
+def _hourly_panel(spark: SparkSession, base_dir: str, exclude_files: Iterable[str]) -> DataFrame:
+    weather = timed_weather_rows(read_lines(spark, base_dir, "weather_lines"))
+    return city_hourly_panel(_sentinel_readings(spark, base_dir, exclude_files), no2_text_readings(spark, base_dir), weather)
+
+
 def city_hourly_panel_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = (), output: str | None = None) -> DataFrame:
     """One table of hourly traffic, NO2 and weather, the base for studying what drives pollution."""
-    weather = timed_weather_rows(read_lines(spark, base_dir, "weather_lines"))
-    panel = city_hourly_panel(_sentinel_readings(spark, base_dir, exclude_files), no2_text_readings(spark, base_dir), weather)
-    return persist(panel, output_folder(spark, "city_hourly_panel", output))
+    return persist(_hourly_panel(spark, base_dir, exclude_files), output_folder(spark, "city_hourly_panel", output))
 
 
 CITY_HOURLY_PANEL_SQL = f"""
@@ -477,3 +480,26 @@ w AS (SELECT date_trunc('hour', time) AS hour, avg(temperature) AS temperature,
       FROM ({TIMED_WEATHER_ROWS_SQL}) GROUP BY 1)
 SELECT hour, traffic, no2, temperature, pressure, wind_max FROM t FULL JOIN n USING (hour) FULL JOIN w USING (hour)
 """
+
+
+# --------------------------------------------------------------- NO2 drivers
+
+#: Series of the hourly panel that may move NO2, and what their coefficients are called.
+NO2_DRIVERS = {"traffic": "traffic_effect", "temperature": "temperature_effect", "pressure": "pressure_effect", "wind_max": "wind_effect"}
+
+
+def no2_drivers_fit(panel: DataFrame) -> DataFrame:
+    """One row: how much hourly NO2 changes with each driver while the others stay equal.
+
+    Traffic and weather share a daily rhythm, so a line on traffic alone would
+    credit it with what calm or cold hours do.  Uses the hours that all feeds
+    cover; ``n`` is their number.  See ``least_squares`` for fits that are not unique.
+    """
+    fit = least_squares(panel, "no2", list(NO2_DRIVERS))
+    schema = ["n bigint", *(f"{name} double" for name in ("intercept", *NO2_DRIVERS.values(), "r2"))]
+    return panel.sparkSession.createDataFrame([tuple(fit.values())], ", ".join(schema))
+
+
+def no2_drivers_fit_job(spark: SparkSession, base_dir: str, exclude_files: Iterable[str] = ()) -> DataFrame:
+    """Effects of traffic, temperature, pressure and wind on the city's hourly NO2."""
+    return no2_drivers_fit(_hourly_panel(spark, base_dir, exclude_files))
