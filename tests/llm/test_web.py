@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+from itertools import combinations
 
 from urbanpulse.llm.revisits import canonical_url, resolve_revisits, with_bodies
-from urbanpulse.llm.url_rules import filter_urls
+from urbanpulse.llm.url_rules import filter_urls, mine_blocking_rules
 
 RECORDS = "record_id long, url string, time timestamp, is_revisit boolean, headers map<string,string>, body string"
 
@@ -58,6 +60,35 @@ def test_tokens_far_along_a_url_count(spark):
     assert (rows[401].matched, rows[401].verdict) == (None, "allow")
 
 
+def _plain_rules(rows, min_support, min_confidence):
+    """All combinations of tokens, tried one by one."""
+    least, found = math.ceil(min_support * len(rows)), set()
+    tokens = sorted(set().union(*(t for t, _ in rows)))
+    for size in range(1, len(tokens) + 1):
+        for combination in map(set, combinations(tokens, size)):
+            blocked = [t for t, b in rows if b and combination <= t]
+            n = sum(combination <= t for t, _ in rows)
+            closed = blocked and set.intersection(*blocked) == combination
+            if closed and len(blocked) >= least and len(blocked) >= min_confidence * n:
+                found.add(frozenset(combination))
+    return {c for c in found if not any(other < c for other in found)}
+
+
+def test_mined_rules_match_a_plain_search(spark):
+    """Made-up rows of up to nine tokens, blocked by a rule of four tokens, by one of two, and now and then by chance."""
+    numbers, rows = random.Random(5), []
+    for _ in range(600):
+        tokens = {t for t in "abcdefgh" if numbers.random() < 0.55}
+        tokens |= {"i"} if "h" in tokens else set()
+        rows.append((tokens, {"a", "b", "c", "d"} <= tokens or {"e", "h"} <= tokens or numbers.random() < 0.02))
+    rows += rows[:50]
+    labelled = spark.createDataFrame([(sorted(t), b) for t, b in rows], "tokens array<string>, blocked boolean")
+    for support, confidence in ((0.02, 0.95), (0.05, 0.8), (0.01, 1.0)):
+        mined = mine_blocking_rules(labelled, support, confidence)
+        assert len(mined) == len(set(mined)) and set(mined) == _plain_rules(rows, support, confidence)
+    assert {frozenset("abcd"), frozenset("ehi")} <= set(mine_blocking_rules(labelled, 0.02, 0.95))
+
+
 def test_url_filter_on_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
 

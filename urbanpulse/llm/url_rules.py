@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,8 +26,6 @@ from urbanpulse.workers import map_batches
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BLOCKED = "blocked"
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.95
-#: Tokens that may have to come together before a URL counts as blocked.
-MAX_RULE_TOKENS = 3
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -56,74 +55,58 @@ def url_tokens() -> Column:
 def mine_blocking_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[frozenset[str]]:
     """Token combinations that mark blocked URLs; reads ``tokens`` and the boolean ``blocked``.
 
-    Keeps combinations in at least ``min_support`` of all rows, blocked in at
-    least ``min_confidence`` of them.  They grow token by token, up to
-    ``MAX_RULE_TOKENS``, and only while they are frequent and not yet sure: that
-    and the support bound their number, however long the URLs are.  Each then
-    takes on all tokens that blocked URLs only ever show together with it, as
-    it says nothing about URLs without them; those that a shorter one implies go.
+    FP-growth finds the combinations that are blocked in at least
+    ``min_support`` of all rows and in at least ``min_confidence`` of the rows
+    that have them.  Each takes on all tokens that blocked URLs only ever show
+    together with it, as it says nothing about URLs without them; those that a
+    shorter one implies go.
+
+    Tokens that blocked URLs only have together are mined as one item, so a long
+    URL counts as a few items and not as all combinations of its parts.
     """
     labelled = labelled.select("tokens", "blocked")
-    least = max(1, math.ceil(min_support * labelled.count()))
-    unsure: set[tuple[str, ...]] = {()}
-    support: dict[tuple[str, ...], int] = {}
-    frequent: set[str] = set()
-    for size in range(1, MAX_RULE_TOKENS + 1):
-        grown = _count(labelled, lambda tokens, size=size, unsure=frozenset(unsure): _grown(tokens, unsure, size))
-        rows = grown.where(F.col("blocked") >= least).collect()
-        if size == 1:
-            frequent = {r.tokens[0] for r in rows}
-        support |= {tuple(r.tokens): r.blocked for r in rows if r.blocked >= min_confidence * r.n}
-        longer = {tuple(r.tokens) for r in rows} - support.keys()
-        if not longer:
-            break
-        unsure |= longer
-    if not support:
+    together = _tokens_together(labelled, max(1, math.ceil(min_support * labelled.count())))
+    if not together:
         return []
-
-    index = _by_last_token(support)
-
-    def together(tokens: list[str]) -> list[tuple[str, ...]]:
-        own = set(tokens)
-        return [(*c, t) for last in own for c in index.get(last, ()) if own.issuperset(c) for t in own & frequent]
-
-    closed = {c: set(c) for c in support}
-    for r in _count(labelled.where("blocked"), together).collect():
-        if r.blocked == support[tuple(r.tokens[:-1])]:
-            closed[tuple(r.tokens[:-1])].add(r.tokens[-1])
+    miner = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
+    mined = miner.fit(_as_items(labelled, together)).associationRules.where(F.col("consequent")[0] == BLOCKED)
+    rules = mined.select(F.array_sort("antecedent").alias("items"), "support").checkpoint()
+    # A rule with one more item and the same support says the same of blocked URLs.
+    wider = rules.select(F.explode(F.transform("items", lambda item: F.array_remove("items", item))).alias("items"), "support")
     kept: list[frozenset[str]] = []
-    for combination in sorted(set(map(frozenset, closed.values())), key=lambda c: (len(c), sorted(c))):
+    for r in sorted(rules.join(wider, ["items", "support"], "left_anti").collect(), key=lambda r: (len(r["items"]), r["items"])):
+        combination = frozenset(t for item in r["items"] for t in together[int(item)])
         if not any(shorter <= combination for shorter in kept):
-            kept.append(combination)
+            kept = [longer for longer in kept if not combination <= longer] + [combination]
     return kept
 
 
-def _grown(tokens: list[str], unsure: frozenset[tuple[str, ...]], size: int) -> list[tuple[str, ...]]:
-    """The sorted combinations of ``size`` tokens whose beginnings are all in ``unsure``."""
-    own = sorted(t for t in set(tokens) if size == 1 or (t,) in unsure)
-    found: list[tuple[str, ...]] = [()]
-    for _ in range(size):
-        found = [(*c, t) for c in found if c in unsure for t in own if not c or t > c[-1]]
-    return found
+def _tokens_together(labelled: DataFrame, least: int) -> list[list[str]]:
+    """Tokens of at least ``least`` blocked rows, grouped by the rows that have them.
+
+    A token's rows are told by their number and the sum of their hashes.  The
+    driver holds frequent tokens only, whose number the support bounds.
+    """
+    rows = F.sum(F.col("row").cast("decimal(20,0)")).alias("rows")
+    tokens = labelled.where("blocked").select(F.explode(F.array_distinct("tokens")).alias("token"), F.xxhash64("tokens").alias("row"))
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("n"), rows).where(F.col("n") >= least)
+    return [r.tokens for r in frequent.groupBy("n", "rows").agg(F.sort_array(F.collect_list("token")).alias("tokens")).orderBy("tokens").collect()]
 
 
-def _count(labelled: DataFrame, combine: Callable[[list[str]], list[tuple[str, ...]]]) -> DataFrame:
-    """How many rows, and how many blocked ones, have each combination that ``combine`` makes of their tokens."""
+def _as_items(labelled: DataFrame, together: list[list[str]]) -> DataFrame:
+    """Each row's ``items``: the numbers of the groups whose tokens it all has, and ``BLOCKED`` if it is."""
+    group_of = {token: i for i, tokens in enumerate(together) for token in tokens}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                n, blocked = Counter(), Counter()
-                for tokens, is_blocked in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    found = combine(tokens)
-                    n.update(found)
-                    if is_blocked:
-                        blocked.update(found)
-                columns = [pa.array(map(list, n), pa.list_(pa.string())), pa.array([blocked[c] for c in n], pa.int64()), pa.array(n.values(), pa.int64())]
-                yield pa.record_batch(columns, names=["tokens", "blocked", "n"])
-
-    counted = map_batches(labelled, count, "tokens array<string>, blocked long, n long")
-    return counted.groupBy("tokens").agg(F.sum("blocked").alias("blocked"), F.sum("n").alias("n"))
+            rows = []
+            for tokens, blocked in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = Counter(group_of[t] for t in set(tokens) if t in group_of)
+                items = [str(i) for i, n in found.items() if n == len(together[i])]
+                rows.append([*items, BLOCKED] if blocked else items)
+            yield pa.record_batch([pa.array(rows, pa.list_(pa.string()))], names=["items"])
+
+    return map_batches(labelled, convert, "items array<string>")
 
 
 def _by_last_token(combinations: Iterable[Collection[str]]) -> dict[str, list]:
