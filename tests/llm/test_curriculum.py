@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from urbanpulse.llm.curriculum import capped_targets, in_training_order, mix_sources, mixed_texts
+from urbanpulse.llm.curriculum import capped_targets, in_training_order, mix_sources, mixed_texts, positioned_texts
 
 SCHEMA = "doc_id long, source string, size long, taken string"
 
@@ -67,6 +68,18 @@ def test_texts_end_where_a_reading_ends(spark):
     assert words == {1: 196, 2: 6}
 
 
+def test_columns_of_any_name_come_back(spark):
+    names = ["bucket", "number", "position", "size", "words", "takes", "given", "document", "of", "w0", "before", "offset", "n", "target"]
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "one two three", *[f"{i} {n}" for n in names]) for i in range(40)], ["doc_id", "source", "text", *names])
+    rows = mixed_texts(docs).collect()
+    assert {r.doc_id for r in rows} <= set(range(40)) and len(rows) > 20
+    assert all(r[name] == f"{r.doc_id} {name}" for r in rows for name in names)
+    positioned = positioned_texts(docs)
+    assert sorted(positioned.columns) == sorted(docs.columns) and 0 <= positioned.first().position <= 1
+    mixed = mix_sources(docs.withColumn("size", F.lit(3)))
+    assert all(r[name] == f"{r.doc_id} {name}" for r in mixed.collect() for name in names if name not in ("size", "takes", "target"))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mix_sources(docs).collect() == []

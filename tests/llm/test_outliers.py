@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from urbanpulse.llm.outliers import STATISTICS, judge, robust_estimates, typical_documents, with_text_statistics
 
@@ -64,6 +65,22 @@ def test_a_third_of_junk_does_not_become_the_norm(spark, copies):
     assert {r.doc_id for r in typical_documents(docs).collect()} == set(range(400))
 
 
+def test_junk_alone_in_its_source_goes(spark):
+    """Made-up junk in a source of its own, and an ordinary text in another, beside a large source of the same language."""
+    numbers = random.Random(9)
+    rows = [(i, _ordinary(numbers, numbers.randint(80, 400)), "en", "web") for i in range(300)]
+    rows += [(300, " ".join("".join(numbers.choices("#*$%&|<>", k=6)) for _ in range(300)), "en", "junk"), (301, _ordinary(numbers, 200), "en", "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in typical_documents(docs).collect()} == {*range(300), 301}
+
+
+def test_columns_of_any_name_come_back(corpus):
+    names = ["x", "mean", "l00", "of_lang", "kept", "distance", "given", "document", "_words", "n_symbols"]
+    named = corpus.select("*", *(F.concat_ws(" ", "doc_id", F.lit(name)).alias(name) for name in names))
+    rows = typical_documents(named).collect()
+    assert len(rows) == 601 and all(r[name] == f"{r.doc_id} {name}" for r in rows for name in names) and {r.n_words for r in rows} == {1}
+
+
 def test_every_row_is_judged(corpus):
     statistics = with_text_statistics(corpus)
     rows = judge(statistics, robust_estimates(statistics)).collect()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.columns import given, set_aside
 from urbanpulse.llm.words import first_words, word_count
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
@@ -66,7 +67,8 @@ def mix_sources(docs: DataFrame, schedules=alternating_schedules, max_repeats: i
     The driver holds one row per source.  Running sums go over buckets of a
     source, then within them, so a source of any size spreads over all tasks.
     """
-    docs = docs.drop(*_ADDED[1:])
+    columns = [c for c in docs.columns if c not in _ADDED[1:]]
+    docs = docs.select("doc_id", "source", "size", F.struct(*columns).alias("given"))
     spark = docs.sparkSession
     checkpoint_root(spark)
     place = F.xxhash64("doc_id", "source")
@@ -106,30 +108,39 @@ def mix_sources(docs: DataFrame, schedules=alternating_schedules, max_repeats: i
         .withColumn("before", before)
         .withColumn("takes", F.when(F.col("size") > 0, takes).otherwise(F.array().cast("array<struct<position:double,words:bigint>>")))
         .withColumn("taken", F.coalesce(F.aggregate("takes", F.lit(0).cast("long"), lambda n, t: n + t["words"]), F.lit(0)))
-        .select(*docs.columns, *_ADDED[1:])
+        .select("given.*", *_ADDED[1:])
     )
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
-    """One row for each time a document is read, sorted by ``position`` over all partitions."""
-    read = mixed.withColumn("take", F.explode("takes")).drop("takes").select("*", "take.position", "take.words").drop("take")
+    """One row for each time a document is read, sorted by ``position`` over all partitions.
+
+    ``position`` and ``words`` take the place of ``takes`` and of columns named like them.
+    """
+    others = [c for c in mixed.columns if c not in ("takes", "position", "words")]
+    read = mixed.select(*others, F.inline("takes"))
     return read.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
+def _readings(docs: DataFrame) -> DataFrame:
+    """The mixed corpus in training order: ``document``, ``text`` and ``position`` of every reading."""
+    used = set_aside(docs, "doc_id", "source", "text").withColumn("size", word_count("text"))
+    text = F.when(F.col("words") < F.col("size"), first_words("text", F.col("words"))).otherwise(F.col("text"))
+    return in_training_order(mix_sources(used)).select("document", text.alias("text"), "position")
+
+
 def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The mixed corpus itself, in training order, with the columns of ``docs``."""
-    return positioned_texts(docs).select(*docs.columns)
+    """The mixed corpus itself, in training order, with the columns of ``docs``, whatever their names."""
+    return _readings(docs).select(*given(docs.columns))
 
 
 def positioned_texts(docs: DataFrame) -> DataFrame:
     """The mixed corpus in training order, with the ``position`` of every reading.
 
     A document appears as often as the mix reads it; where a reading ends
-    within a document, its text does too.
+    within a document, its text does too.  A column ``position`` is replaced.
     """
-    mixed = in_training_order(mix_sources(docs.withColumn("size", word_count("text"))))
-    text = F.when(F.col("words") < F.col("size"), first_words("text", F.col("words"))).otherwise(F.col("text"))
-    return mixed.withColumn("text", text).select(*docs.columns, "position")
+    return _readings(docs).select(*given([c for c in docs.columns if c != "position"]), "position")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

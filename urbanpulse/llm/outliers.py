@@ -12,9 +12,10 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.columns import given, set_aside
 from urbanpulse.llm.words import WORD
 from urbanpulse.session import checkpoint_root, materialize, run_folder
 from urbanpulse.sources.tables import read_docs
@@ -141,13 +142,18 @@ def robust_estimates(statistics: DataFrame) -> DataFrame:
     """
     checkpoint_root(statistics.sparkSession)
     points = statistics.select("lang", "source", F.when(~base_failed(), _features()).alias("x")).checkpoint()
-    own = F.when(F.col("n") >= MIN_GROUP, F.xxhash64("lang", F.lit(1), "source")).otherwise(F.xxhash64("lang", F.lit(0)))
+    large, own, language = F.col("n") >= MIN_GROUP, F.xxhash64("lang", F.lit(1), "source"), F.xxhash64("lang", F.lit(0))
+    # A language needs an estimate over all its sources if one of them is small.
+    shared = F.when(F.min(large).over(Window.partitionBy("lang")), None).otherwise(language)
     members = points.groupBy("lang", "source").agg(F.count("x").alias("n")).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), own.alias("group")
+        F.col("lang").alias("of_lang"),
+        F.col("source").alias("of_source"),
+        F.when(large, own).otherwise(language).alias("group"),
+        F.array_compact(F.array(F.when(large, own), shared)).alias("counts_for"),
     ).checkpoint()
     in_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    # Small groups lie in the pool of their language together with its other small groups.
-    grouped = points.where("x is not null").join(_bounded(members), in_group).select("group", "x").distinct().checkpoint()
+    counted = points.where("x is not null").join(_bounded(members), in_group)
+    grouped = counted.select(F.explode("counts_for").alias("group"), "x").distinct().checkpoint()
 
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(len(FEATURES))))
     centres = F.array(medians, *(F.min_by("x", F.xxhash64("x", F.lit(i))) for i in range(1, STARTS)))
@@ -167,7 +173,7 @@ def robust_estimates(statistics: DataFrame) -> DataFrame:
     ends = reduce(DataFrame.union, settled)
     estimate = F.struct("mean", *(f"l{i}{j}" for i in range(len(FEATURES)) for j in range(i + 1)))
     best = ends.groupBy("group").agg(F.min_by(estimate, F.struct("size", "start")).alias("best")).select("group", "best.*")
-    return members.join(best, "group", "left").drop("group")
+    return members.join(best, "group", "left").drop("group", "counts_for")
 
 
 def judge(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -178,23 +184,23 @@ def judge(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
     in_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     columns = [c for c in statistics.columns if c not in ("base_failed", "distance", "kept")]
     return (
-        statistics.select(*columns)
+        statistics.select("lang", "source", *STATISTICS, F.struct(*columns).alias("given"))
         .join(_bounded(estimates.checkpoint()), in_group)
         .withColumn("x", _features())
-        .select(*columns, base_failed().alias("base_failed"), F.coalesce(F.sqrt(_squared_distance()), F.lit(float("inf"))).alias("distance"))
+        .select("given.*", base_failed().alias("base_failed"), F.coalesce(F.sqrt(_squared_distance()), F.lit(float("inf"))).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
     )
 
 
 def typical_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with all their columns.
+    """The documents that pass the quality rules, with all their columns, whatever their names.
 
     Documents and statistics are stored together, so each text is read once;
     the estimates read the stored statistics alone.
     """
     spark = docs.sparkSession
-    statistics = materialize(with_text_statistics(docs), f"{run_folder(spark, 'text_statistics')}/documents")
-    return judge(statistics, robust_estimates(statistics)).where("kept").select(*docs.columns)
+    statistics = materialize(with_text_statistics(set_aside(docs, "lang", "source", "text")), f"{run_folder(spark, 'text_statistics')}/documents")
+    return judge(statistics, robust_estimates(statistics)).where("kept").select(*given(docs.columns))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
