@@ -55,7 +55,7 @@ def test_fading_sources_come_early(spark):
     assert early == pytest.approx(750, abs=10)  # three quarters of the triangle's area
 
 
-def test_texts_end_where_a_reading_ends(spark):
+def test_texts_are_read_whole_or_not_at_all(spark):
     rows = [(1, "a b  c\nd " * 50, "x"), (2, "one two", "y"), (3, None, "y"), (4, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mixed_texts(docs)
@@ -63,9 +63,12 @@ def test_texts_end_where_a_reading_ends(spark):
     words = defaultdict(int)
     for r in mixed.collect():
         words[r.doc_id] += len(r.text.split())
-        assert dict((i, t) for i, t, _ in rows)[r.doc_id].startswith(r.text)
-    # y takes three times its two words, x the rest of the 202.
-    assert words == {1: 196, 2: 6}
+        assert dict((i, t) for i, t, _ in rows)[r.doc_id] == r.text
+    # y takes three times its two words; 196 words are left for x, whose only text has 200.
+    assert words == {1: 200, 2: 6}
+    # Two thirds of x are due, so it is read; y is due once and a third, so it is read once.
+    uneven = spark.createDataFrame([(1, "a " * 400, "x"), (2, "b " * 400, "y")], docs.schema)
+    assert sorted(r.doc_id for r in mixed_texts(uneven).collect()) == [1, 2]
 
 
 def test_columns_of_any_name_come_back(spark):

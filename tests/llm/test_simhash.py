@@ -85,3 +85,10 @@ def test_odd_documents(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs).collect() == []
+
+
+def test_documents_without_a_name_of_their_own_stay(spark):
+    texts = ["the first of them", "quite another text here", "and one more besides", "the last is different too"]
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (None, texts[3]), (5, texts[0]), (None, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, texts[1]), (4, texts[2]), (4, texts[3]), (5, texts[0])]

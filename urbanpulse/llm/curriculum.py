@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.columns import given, set_aside
-from urbanpulse.llm.words import first_words, word_count
+from urbanpulse.llm.words import word_count
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
 
@@ -123,10 +123,14 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
 
 
 def _readings(docs: DataFrame) -> DataFrame:
-    """The mixed corpus in training order: ``document``, ``text`` and ``position`` of every reading."""
+    """The mixed corpus in training order: ``document``, ``text`` and ``position`` of every reading.
+
+    A text is read whole or not at all: where a source's last reading ends
+    within a document, that one is read if at least half of it is due.
+    """
     used = set_aside(docs, "doc_id", "source", "text").withColumn("size", word_count("text"))
-    text = F.when(F.col("words") < F.col("size"), first_words("text", F.col("words"))).otherwise(F.col("text"))
-    return in_training_order(mix_sources(used)).select("document", text.alias("text"), "position")
+    due = F.filter("takes", lambda t: 2 * t["words"] >= F.col("size"))
+    return in_training_order(mix_sources(used).withColumn("takes", due)).select("document", "text", "position")
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
@@ -137,8 +141,8 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 def positioned_texts(docs: DataFrame) -> DataFrame:
     """The mixed corpus in training order, with the ``position`` of every reading.
 
-    A document appears as often as the mix reads it; where a reading ends
-    within a document, its text does too.  A column ``position`` is replaced.
+    A document appears as often as the mix reads it, always with its whole
+    text.  A column ``position`` is replaced.
     """
     return _readings(docs).select(*given([c for c in docs.columns if c != "position"]), "position")
 

@@ -19,7 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from urbanpulse.llm.columns import given, set_aside
 from urbanpulse.llm.components import component_stars
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.tables import read_docs
@@ -52,14 +54,14 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` of every document; reads ``doc_id`` and ``text``."""
+    """``doc_id`` and ``fp`` of every document; reads ``doc_id``, of any type, and ``text``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), words) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fp"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), compute, "doc_id long, fp long")
+    return map_batches(docs.select("doc_id", "text"), compute, StructType([docs.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def _block_pair_masks(radius: int) -> list[int]:
@@ -204,8 +206,10 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without one cannot be
-    named and go.
+    Documents without a ``doc_id`` come last in that order.  Different texts
+    that share a ``doc_id``, or have none, are documents of their own.
     """
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    rows = set_aside(docs, "doc_id", "text").withColumn("doc_id", named)
+    first = near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id")
+    return rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*given(docs.columns))

@@ -11,8 +11,3 @@ WORD = r"[^\x20\x09-\x0D]+"
 def word_count(text: Column | str) -> Column:
     """Number of words; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
-def first_words(text: Column | str, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word, white space kept."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), n.cast("int")), "")
