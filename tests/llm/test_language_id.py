@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from urbanpulse.llm.language_id import identify_languages, in_known_language, train_language_models, trigrams
+from urbanpulse.llm import language_id
+from urbanpulse.llm.language_id import DISCOUNT, identify_languages, in_known_language, train_language_models, trigrams
 
 WORDS = {
     "en": "the house and water with which there would people their about should through after light where world thing".split(),
@@ -68,6 +71,33 @@ def test_probabilities_add_up(labelled):
         assert total == pytest.approx(np.ones(3), abs=1e-3)
 
 
+def test_models_match_a_plain_calculation(spark):
+    """Interpolated Kneser-Ney worked out from sets and counters, on made-up texts."""
+    texts = {"a": ["abba abc", "cab b"], "b": ["bcb", "abc abc abc"]}
+    models = train_language_models(spark.createDataFrame([(t, lang) for lang, of in texts.items() for t in of], "text string, lang string"))
+    asked = trigrams("abc bab zab")
+    for lang, found in zip(models.languages, models.cross_entropies(asked)):
+        seen = Counter((k >> 16, k >> 8 & 255, k & 255) for t in texts[lang] for k in trigrams(t).tolist())
+        pairs = Counter((b, c) for _, b, c in seen)
+        letters = Counter(c for _, c in pairs)
+        total = 0.0
+        for key in asked.tolist():
+            a, b, c = key >> 16, key >> 8 & 255, key & 255
+            p = 0.99 * letters[c] / len(pairs) + 0.01 / 256
+            for counts, context, whole in ((pairs, (b,), (b, c)), (seen, (a, b), (a, b, c))):
+                after = [n for of, n in counts.items() if of[:-1] == context]
+                if after:
+                    p = max(counts[whole] - DISCOUNT, 0) / sum(after) + DISCOUNT * len(after) / sum(after) * p
+            total -= math.log(p)
+        assert found == pytest.approx(total / len(asked), rel=1e-5)
+
+
+def test_models_too_large_for_a_worker(labelled, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_ENTRIES", 10)
+    with pytest.raises(ValueError, match="trigrams"):
+        train_language_models(labelled)
+
+
 def test_trigrams():
     split = lambda text: ["".join(chr(k >> s & 255) for s in (16, 8, 0)) for k in trigrams(text).tolist()]
     assert split("Ab, 1 c") == ["\0\0a", "\0ab", "ab\0", "b\0c", "\0c\0"] or split("Ab, 1 c") == ["\0ab", "ab\0", "b\0c", "\0c\0"]

@@ -30,6 +30,8 @@ TYPICAL_SHARE, TOLERANCE = 0.999, 4.0
 #: Accuracy of approximate percentiles: ranks are off by at most one part in so many.
 _RANKS = 100_000
 _CHUNK = 1 << 20
+#: Different trigrams of all languages together that a model may hold; each takes 8 bytes in every worker.
+MAX_ENTRIES = 50_000_000
 
 
 @lru_cache(maxsize=1)
@@ -58,45 +60,51 @@ def trigrams(text: str | None) -> np.ndarray:
 
 
 class LanguageModels:
-    """Log probabilities of all trigrams under all languages, in arrays sorted by key.
+    """Log probabilities of the trigrams that each language's texts hold, in arrays sorted by trigram.
 
-    At most 2^24 trigrams exist, whatever the corpus: that bounds the counts the
-    driver gathers and the arrays every task holds.
+    Their size follows the number of different trigrams per language, at most
+    2^24, plus 65,536 letter pairs for each language.
     """
 
-    def __init__(self, languages: list[str], keys: np.ndarray, counts: np.ndarray):
-        """``keys`` is sorted; ``counts`` has a row per key and a column per language."""
-        self.languages, self.keys = languages, keys
+    def __init__(self, languages: list[str], of: np.ndarray, keys: np.ndarray, counts: np.ndarray):
+        """``counts[i]`` says how often language number ``of[i]`` has trigram ``keys[i]``; each pair comes once."""
+        self.languages, width = languages, len(languages)
         ends, contexts = keys & 0xFFFF, keys >> 8
-        seen = counts > 0
-        width = len(languages)
 
-        def by(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-            return np.column_stack([np.empty((size, 0)), *(np.bincount(codes, values[:, i], size) for i in range(width))])
+        def per_pair(codes: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(codes * width + of, values, width << 16).reshape(1 << 16, width) if width else np.zeros((1 << 16, 0))
 
-        pairs = by(ends, seen, 1 << 16)  # different letters before each pair
-        pair_codes = np.arange(1 << 16)
-        letters = by(pair_codes & 0xFF, pairs > 0, 256)
+        pairs = per_pair(ends)  # different letters before each pair
+        by_letters = pairs.reshape(256, 256, width)
+        letters, after, kinds = (by_letters > 0).sum(0), by_letters.sum(1), (by_letters > 0).sum(1)
         single = 0.99 * letters / np.maximum(letters.sum(0), 1) + 0.01 / 256
-        after, kinds = by(pair_codes >> 8, pairs, 256), by(pair_codes >> 8, pairs > 0, 256)
         held = np.where(after > 0, DISCOUNT * kinds / np.maximum(after, 1), 1.0)
-        double = np.maximum(pairs - DISCOUNT, 0) / np.maximum(after, 1)[pair_codes >> 8] + held[pair_codes >> 8] * single[pair_codes & 0xFF]
-        total, follow = by(contexts, counts, 1 << 16), by(contexts, seen, 1 << 16)
+        double = (np.maximum(by_letters - DISCOUNT, 0) / np.maximum(after, 1)[:, None] + held[:, None] * single).reshape(1 << 16, width)
+        total, follow = per_pair(contexts, counts), per_pair(contexts)
         back = np.where(total > 0, DISCOUNT * follow / np.maximum(total, 1), 1.0)
-        triple = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[contexts] + back[contexts] * double[ends]
-        self.triple, self.double, self.back = (np.log(a).astype(np.float32) for a in (triple, double, back))
+        self.double, self.back = np.log(double).astype(np.float32), np.log(back).astype(np.float32)
+
+        order = np.lexsort((of, keys))
+        of, ends, contexts, counts = of[order], ends[order], contexts[order], counts[order]
+        self.keys, first = np.unique(keys[order], return_index=True)
+        self.first, self.of = np.r_[first, len(of)], of.astype(np.int32)
+        shorter = back[contexts, of] * double[ends, of]
+        #: What having seen the whole trigram adds to the estimate from its shorter parts.
+        self.gain = np.log1p(np.maximum(counts - DISCOUNT, 0) / np.maximum(total[contexts, of], 1) / shorter).astype(np.float32)
         self.sharpness, self.typical, self.limit = 1.0, np.full(width, np.inf), np.inf
 
     def cross_entropies(self, keys: np.ndarray) -> np.ndarray:
         """Mean negative log probability per letter under each language."""
         total = np.zeros(len(self.languages))
-        for first in range(0, len(keys), _CHUNK):
-            part = keys[first : first + _CHUNK]
+        for start in range(0, len(keys), _CHUNK):
+            part, times = np.unique(keys[start : start + _CHUNK], return_counts=True)
+            total += times @ (self.back[part >> 8] + self.double[part & 0xFFFF]).astype(np.float64)
             at = np.minimum(np.searchsorted(self.keys, part), len(self.keys) - 1)
             known = self.keys[at] == part
-            total += self.triple[at[known]].sum(0, dtype=np.float64)
-            rest = part[~known]
-            total += (self.back[rest >> 8] + self.double[rest & 0xFFFF]).sum(0, dtype=np.float64)
+            at, times = at[known], times[known]
+            n = self.first[at + 1] - self.first[at]
+            entries = np.arange(n.sum()) + np.repeat(self.first[at] - np.cumsum(n) + n, n)
+            total += np.bincount(self.of[entries], self.gain[entries] * np.repeat(times, n), len(total))
         return -total / len(keys)
 
     def calibrate(self, own: np.ndarray, lengths: np.ndarray, entropies: np.ndarray) -> None:
@@ -125,7 +133,8 @@ def train_language_models(labelled: DataFrame, calibration_docs: int = CALIBRATI
     """Learns one model per value of ``lang`` from all rows with a text and a language.
 
     Reads ``text`` and ``lang``.  Without any such row the models know no
-    language and reject everything.
+    language and reject everything.  Languages with more than ``MAX_ENTRIES``
+    different trigrams together raise an error.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
 
@@ -139,18 +148,20 @@ def train_language_models(labelled: DataFrame, calibration_docs: int = CALIBRATI
                     keys, n = np.unique(np.concatenate(found), return_counts=True)
                     yield pa.record_batch([pa.array([lang] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(n)], names=["lang", "key", "n"])
 
-    counted = map_batches(labelled, count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counted["lang"].unique())
-    keys, row = np.unique(counted["key"].to_numpy(np.int64), return_inverse=True)
-    counts = np.zeros((len(keys), len(languages)))
-    counts[row, np.searchsorted(np.array(languages, object), counted["lang"].to_numpy(object))] = counted["n"]
-    models = LanguageModels(languages, keys, counts)
+    grouped = map_batches(labelled, count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    checkpoint_root(labelled.sparkSession)
+    counted = grouped.checkpoint()
+    if (size := counted.count()) > MAX_ENTRIES:
+        raise ValueError(f"the languages have {size} trigrams, more than the {MAX_ENTRIES} that fit a model held by every task")
+    numbers = {row.lang: i for i, row in enumerate(counted.select("lang").distinct().orderBy("lang").collect())}
+    languages = list(numbers)
+    named = labelled.sparkSession.createDataFrame(list(numbers.items()), "lang string, of long")
+    entries = counted.join(F.broadcast(named), "lang").select("of", "key", "n").toArrow()
+    models = LanguageModels(languages, *(entries[c].to_numpy() for c in ("of", "key", "n")))
     if not languages:
         return models
 
-    checkpoint_root(labelled.sparkSession)
     shared = labelled.sparkSession.sparkContext.broadcast(models)
-    place = {lang: i for i, lang in enumerate(languages)}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,23 +169,24 @@ def train_language_models(labelled: DataFrame, calibration_docs: int = CALIBRATI
             for text, lang, sampled in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 if len(k := trigrams(text.as_py())):
                     h = shared.value.cross_entropies(k)
-                    rows.append((lang, len(k), h[place[lang]], h.tolist() if sampled else None))
+                    rows.append((lang, len(k), h[numbers[lang]], h.tolist() if sampled else None))
             columns = list(zip(*rows)) or [[], [], [], []]
             types = (pa.string(), pa.int64(), pa.float64(), pa.list_(pa.float64()))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "n", "own", "h"])
 
     share = min(1.0, calibration_docs / max(1, labelled.count()))
-    chosen = labelled.withColumn("sampled", F.rand(1) < share)
+    # By hash, so that the sample does not depend on how the table is split.
+    chosen = labelled.withColumn("sampled", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
     measured = map_batches(chosen, measure, "lang string, n long, own double, h array<double>").checkpoint()
     typical = measured.groupBy("lang").agg(F.percentile_approx("own", 0.5, _RANKS).alias("typical")).checkpoint()
     for row in typical.collect():
-        models.typical[place[row.lang]] = row.typical
+        models.typical[numbers[row.lang]] = row.typical
     excess = (F.col("own") - F.col("typical")) * F.sqrt("n")
     highest = measured.join(F.broadcast(typical), "lang").agg(F.percentile_approx(excess, TYPICAL_SHARE, _RANKS)).first()[0]
     models.limit = TOLERANCE * max(1.0, highest)
-    sample = measured.where("h is not null").toPandas()
+    sample = measured.where("h is not null").select("lang", "n", "h").distinct().toPandas()
     if len(sample):
-        models.calibrate(sample["lang"].map(place).to_numpy(), sample["n"].to_numpy(), np.array(sample["h"].tolist()))
+        models.calibrate(sample["lang"].map(numbers).to_numpy(), sample["n"].to_numpy(), np.array(sample["h"].tolist()))
     return models
 
 
@@ -182,7 +194,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Adds ``lang_pred``, ``score`` and ``lang_rejected`` to documents; only ``text`` counts.
 
     A text that is null or has no letter gets ``und``, score 0, and is
-    rejected.  Columns named like those added are replaced.
+    rejected.  Languages that predict a text equally well tie, and the first
+    in code point order wins.  Columns named like those added are replaced.
     """
     added = ["lang_pred", "score", "lang_rejected"]
     docs = docs.drop(*added)
