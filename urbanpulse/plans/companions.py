@@ -8,15 +8,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.calendar import hour_number
-from urbanpulse.operators.ordering import numbered
+from urbanpulse.operators.pairs import compare_pairs, series
 from urbanpulse.plans.common import offset_readings
-from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.traffic import TRAFFIC_READINGS_SQL
-from urbanpulse.workers import share_package
 
 COMPANIONS, SHARED_HOURS = 3, 24
-#: Sensors of a block; two blocks meet in a task.
-BLOCK_SENSORS = 1024
+#: Sensors of a block; two blocks meet in a task, so many rows at a time.
+BLOCK_SENSORS, _ROWS_AT_ONCE = 4096, 256
+
+
+def _prepared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where rows have values, the values in a form that keeps correlations, and their squares."""
+    there = ~np.isnan(rows)
+    # Neither a shift nor a scale changes a correlation; without them sums lose fewer digits.
+    centred = np.where(there, rows - np.nansum(rows, axis=1, keepdims=True) / np.maximum(there.sum(axis=1, keepdims=True), 1), 0)
+    scaled = centred / np.maximum(np.abs(centred).max(axis=1, keepdims=True, initial=0), 1e-300)
+    return there.astype(np.float64), scaled, scaled * scaled
+
+
+def _correlated(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], shared: int) -> np.ndarray:
+    (a, x, xx), (b, y, yy) = left, right
+    n, sum_x, sum_y = a @ b.T, x @ b.T, a @ y.T
+    squares_x, squares_y = xx @ b.T, a @ yy.T
+    spread_x, spread_y = n * squares_x - sum_x**2, n * squares_y - sum_y**2
+    varied = (n >= shared) & (spread_x > 1e-11 * n * squares_x) & (spread_y > 1e-11 * n * squares_y)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(varied, np.clip((n * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y), -1, 1), np.nan)
 
 
 def correlations(left: np.ndarray, right: np.ndarray, shared: int = SHARED_HOURS) -> np.ndarray:
@@ -26,20 +43,23 @@ def correlations(left: np.ndarray, right: np.ndarray, shared: int = SHARED_HOURS
     the hours that both have.  NaN where these are fewer than ``shared`` or a
     side is constant over them.
     """
+    return _correlated(_prepared(left), _prepared(right), shared)
 
-    def prepared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        there = ~np.isnan(rows)
-        # Neither a shift nor a scale changes a correlation; without them sums lose fewer digits.
-        centred = np.where(there, rows - np.nansum(rows, axis=1, keepdims=True) / np.maximum(there.sum(axis=1, keepdims=True), 1), 0)
-        return there.astype(np.float64), centred / np.maximum(np.abs(centred).max(axis=1, keepdims=True, initial=0), 1e-300)
 
-    (a, x), (b, y) = prepared(left), prepared(right)
-    n, sum_x, sum_y = a @ b.T, x @ b.T, a @ y.T
-    squares_x, squares_y = (x * x) @ b.T, a @ (y * y).T
-    spread_x, spread_y = n * squares_x - sum_x**2, n * squares_y - sum_y**2
-    varied = (n >= shared) & (spread_x > 1e-11 * n * squares_x) & (spread_y > 1e-11 * n * squares_y)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(varied, np.clip((n * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y), -1, 1), np.nan)
+def _closest(table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of the ``k`` highest values of each row; ties go to the first column."""
+    kth = max(table.shape[1] - k, 0)
+    least = np.partition(table, kth, axis=1)[:, [kth]]
+    rows, columns = np.nonzero((table >= least - 1e-11) & (table > -np.inf))
+    return _best(rows, columns, table[rows, columns], k)
+
+
+def _best(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # Rounded, so that equal correlations tie.
+    order = np.lexsort((columns, -np.round(values, 12), rows))
+    ordered = rows[order]
+    order = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+    return rows[order], columns[order], values[order]
 
 
 def companions(hourly: DataFrame, k: int = COMPANIONS, shared: int = SHARED_HOURS) -> DataFrame:
@@ -51,43 +71,37 @@ def companions(hourly: DataFrame, k: int = COMPANIONS, shared: int = SHARED_HOUR
 
     Every sensor becomes one row of values, whose length the number of hours
     bounds.  Blocks of sensors meet in pairs, and each pair of blocks returns
-    only the ``k`` best for each sensor of the first.
+    only the ``k`` best for each of its sensors.
     """
-    spark = hourly.sparkSession
-    checkpoint_root(spark)
-    share_package(spark)
-    hours = numbered(hourly, "hour", "h")
-    n_hours = hours.count()
-    known = hourly.join(F.broadcast(hours), "hour").groupBy("sensor").agg(F.map_from_entries(F.collect_list(F.struct("h", F.col("value").cast("double").alias("value")))).alias("known"))
-    series = F.transform(F.sequence(F.lit(0), F.lit(max(n_hours - 1, 0))), lambda h: F.col("known")[h.cast("long")])
-    rows = known.select("sensor", series.alias("series")).checkpoint()
-    blocks = -(-rows.count() // BLOCK_SENSORS) or 1
-
-    def dealt(own: str, other: str) -> DataFrame:
-        mine, each = F.pmod(F.xxhash64("sensor"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        # Named anew, as both sides come from the same rows.
-        return rows.select(F.col("sensor").alias("name"), F.col("series").alias("values"), mine.alias(own), each.alias(other)).groupBy("first", "second")
-
-    def matrix(table: pa.Table) -> np.ndarray:
-        return table["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(table.num_rows, -1)
-
-    def compare(first: pa.Table, second: pa.Table) -> pa.Table:
-        found = {"sensor": [], "companion": [], "correlation": []}
-        if first.num_rows and second.num_rows:  # a block may be empty
-            names = np.array(second["name"].to_pylist(), object)
-            order = np.argsort(names, kind="stable")
-            names = names[order]
-            for sensor, row in zip(first["name"].to_pylist(), correlations(matrix(first), matrix(second)[order], shared)):
-                row = np.where(np.isnan(row) | (names == sensor), -np.inf, row)
-                # Rounded, so that equal correlations tie.
-                best = np.argsort(-np.round(row, 12), kind="stable")[:k]
-                best = best[row[best] > -np.inf]
-                found["sensor"] += [sensor] * len(best)
-                found["companion"] += names[best].tolist()
-                found["correlation"] += row[best].tolist()
-        return pa.table({name: pa.array(c, pa.float64() if name == "correlation" else pa.string()) for name, c in found.items()})
-
-    matches = dealt("first", "second").cogroup(dealt("second", "first")).applyInArrow(compare, "sensor string, companion string, correlation double")
+
+    def compare(names: np.ndarray, values: np.ndarray, others: np.ndarray | None, other_values: np.ndarray | None) -> pa.Table:
+        # In text order, so that the first column of a tie is the right one.
+        order = np.argsort(names, kind="stable")
+        names, left = names[order], _prepared(values[order])
+        right = left
+        if others is not None:
+            order = np.argsort(others, kind="stable")
+            others, right = others[order], _prepared(other_values[order])
+        forth, back = [], []
+        for start in range(0, len(names), _ROWS_AT_ONCE):
+            part = _correlated(tuple(side[start : start + _ROWS_AT_ONCE] for side in left), right, shared)
+            part[np.isnan(part)] = -np.inf
+            if others is None:
+                part[np.arange(len(part)), start + np.arange(len(part))] = -np.inf
+            else:
+                rows, columns, found = _closest(np.ascontiguousarray(part.T), k)
+                back.append((rows, columns + start, found))
+            rows, columns, found = _closest(part, k)
+            forth.append((rows + start, columns, found))
+        tables = []
+        for found, sensors, partners in ((forth, names, names if others is None else others), (back, others, names)):
+            if found:
+                rows, columns, values = _best(*map(np.concatenate, zip(*found)), k)
+                tables.append(pa.table({"sensor": pa.array(sensors[rows], pa.string()), "companion": pa.array(partners[columns], pa.string()), "correlation": values}))
+        return pa.concat_tables(tables)
+
+    schema = pa.schema({"sensor": pa.string(), "companion": pa.string(), "correlation": pa.float64()})
+    matches = compare_pairs(series(hourly, "sensor", F.col("hour"), "value"), compare, schema, BLOCK_SENSORS)
     rank = F.row_number().over(Window.partitionBy("sensor").orderBy(F.desc(F.round("correlation", 12)), "companion"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("sensor", "companion", "correlation")
 
