@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.operators.pairs import compare_pairs, series
 from urbanpulse.plans.companions import companions
+from urbanpulse.plans.peak_orders import peak_orders
 
 
 def counted(table):
@@ -40,3 +41,9 @@ def test_companions_read_the_hourly_values_once(spark):
     table, n = counted(spark.range(300).selectExpr("cast(id % 10 as string) as sensor", "id div 10 as hour", "cast(id * id % 17 as double) as value"))
     assert companions(table, 1).count() == 10
     assert n.value == 300
+
+
+def test_peak_orders_read_the_peaks_once(spark):
+    table, n = counted(spark.range(300).selectExpr("cast(id % 10 as string) as sensor", "date_add(date'2023-05-01', cast(id div 10 as int)) as date", "cast(id % 2 as int) as hour"))
+    assert peak_orders(table, 20).count() == 25
+    assert n.value == 300

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.operators.aggregates import grouped_mean, peak
-from urbanpulse.operators.ordering import numbered
+from urbanpulse.operators.pairs import compare_pairs, series
 from urbanpulse.operators.validity import apply_range_rule
 from urbanpulse.plans.common import offset_readings
 from urbanpulse.session import checkpoint_root
 from urbanpulse.sources.traffic import TRAFFIC_READINGS_SQL
-from urbanpulse.workers import share_package
 
 #: Dates on which sensors must peak in the same order; about two thirds of a month.
 LEAST_DAYS = 20
 #: Sensors of a block; two blocks meet in a task.
-BLOCK_SENSORS = 512
+BLOCK_SENSORS = 4096
 
 
 def daily_peaks(readings: DataFrame) -> DataFrame:
@@ -36,12 +35,15 @@ def earlier_peaks(first: np.ndarray, second: np.ndarray, least: int) -> tuple[np
     of the columns, in 64-bit words.
     """
     rows, others, columns = [], [], []
-    width = -(-first.shape[1] // 64) * 64
-    for i, row in enumerate(first):
-        earlier = row < second
-        often = np.flatnonzero(earlier.sum(axis=1) >= least)
+    n_columns = first.shape[1]
+    width = -(-n_columns // 64) * 64
+    count = np.min_scalar_type(n_columns)
+    by_column = np.ascontiguousarray(second.T, np.float32)
+    for i, row in enumerate(first.astype(np.float32)):
+        earlier = row[:, None] < by_column
+        often = np.flatnonzero(np.add.reduce(earlier.view(np.uint8), axis=0, dtype=count) >= least)
         bits = np.zeros((len(often), width), bool)
-        bits[:, : first.shape[1]] = earlier[often]
+        bits[:, :n_columns] = earlier[:, often].T
         rows.append(np.full(len(often), i))
         others.append(often)
         columns.append(np.packbits(bits, axis=1, bitorder="little").view(np.int64))
@@ -50,29 +52,19 @@ def earlier_peaks(first: np.ndarray, second: np.ndarray, least: int) -> tuple[np
 
 def _ordered_pairs(peaks: DataFrame, least_days: int) -> DataFrame:
     """Sensors ``a`` and ``b`` of which ``a`` peaks earlier on enough dates, and those dates as a bit set ``days``."""
-    share_package(peaks.sparkSession)
-    dates = numbered(peaks, "date", "d")
-    n_dates = dates.count()
-    known = peaks.join(F.broadcast(dates), "date").groupBy("sensor").agg(F.map_from_entries(F.collect_list(F.struct("d", "hour"))).alias("known"))
-    hours = F.transform(F.sequence(F.lit(0), F.lit(max(n_dates - 1, 0))), lambda d: F.col("known")[d.cast("long")].cast("float"))
-    rows = known.select("sensor", hours.alias("hours")).checkpoint()
-    blocks = -(-rows.count() // BLOCK_SENSORS) or 1
-
-    def dealt(own: str, other: str) -> DataFrame:
-        mine, each = F.pmod(F.xxhash64("sensor"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        # Named anew, as both sides come from the same rows.
-        return rows.select(F.col("sensor").alias("name"), F.col("hours").alias("peaks"), mine.alias(own), each.alias(other)).groupBy("first", "second")
 
-    schema = pa.schema({"a": pa.string(), "b": pa.string(), "days": pa.list_(pa.int64())})
+    def pairs(names: np.ndarray, hours: np.ndarray, others: np.ndarray, other_hours: np.ndarray) -> pa.Table:
+        a, b, days = earlier_peaks(hours, other_hours, least_days)
+        ends = pa.array(np.arange(len(days) + 1) * days.shape[1], pa.int32())
+        return pa.table({"a": pa.array(names[a], pa.string()), "b": pa.array(others[b], pa.string()), "days": pa.ListArray.from_arrays(ends, pa.array(days.ravel()))})
 
-    def compare(first: pa.Table, second: pa.Table) -> pa.Table:
-        if not (first.num_rows and second.num_rows):  # a block may be empty
-            return schema.empty_table()
-        sides = [t["peaks"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(t.num_rows, -1) for t in (first, second)]
-        a, b, days = earlier_peaks(*sides, least_days)
-        return pa.table([first["name"].take(pa.array(a)), second["name"].take(pa.array(b)), pa.array(list(days), pa.list_(pa.int64()))], schema)
+    def compare(names: np.ndarray, hours: np.ndarray, others: np.ndarray | None, other_hours: np.ndarray | None) -> pa.Table:
+        if others is None:
+            return pairs(names, hours, names, hours)
+        return pa.concat_tables([pairs(names, hours, others, other_hours), pairs(others, other_hours, names, hours)])
 
-    return dealt("first", "second").cogroup(dealt("second", "first")).applyInArrow(compare, "a string, b string, days array<long>")
+    schema = pa.schema({"a": pa.string(), "b": pa.string(), "days": pa.list_(pa.int64())})
+    return compare_pairs(series(peaks, "sensor", F.unix_date("date"), "hour"), compare, schema, BLOCK_SENSORS)
 
 
 def _n_days(days: Column) -> Column:
@@ -97,7 +89,7 @@ def peak_orders(peaks: DataFrame, least_days: int = LEAST_DAYS) -> DataFrame:
     if least_days < 1:
         raise ValueError(f"least_days must be at least 1, not {least_days}")
     checkpoint_root(peaks.sparkSession)
-    pairs = _ordered_pairs(peaks.where("sensor is not null"), least_days).checkpoint()
+    pairs = _ordered_pairs(peaks, least_days).checkpoint()
     found = [pairs.select(F.array("a", "b").alias("sensors"), "days")]
     shared = F.zip_with("days", "next_days", lambda x, y: x.bitwiseAND(y))
     following = pairs.select("a", "b", F.col("days").alias("next_days"))
