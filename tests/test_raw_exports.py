@@ -8,6 +8,7 @@ import os
 from urbanpulse.plans import documents as d
 from urbanpulse.plans import study
 from urbanpulse.plans import traffic as t
+from urbanpulse.sources.lines import read_text_folder
 
 
 def _write(path: str, text: str) -> None:
@@ -54,3 +55,17 @@ def test_collections_with_different_fields_merge(spark, scratch):
         assert sorted(map(tuple, merged.collect())) == [("007", 1, None, "[]"), ("007", 1, None, "[]"), ("Camí", 2, "Camí", None)]
     assert d.station_docs_count_job(spark, f"{scratch}/out").first().n == 3
     assert d.merge_collections_job(spark, f"{scratch}/in", ["Camí"]).count() == 1
+
+
+def test_lines_are_numbered_where_they_are_read(spark, scratch):
+    """Also where Spark would not choose to send the small side of a join around."""
+    _write(f"{scratch}/numbered/day 1/a+b.csv", "x\n\ny\n")
+    _write(f"{scratch}/numbered/c.csv", "z")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = read_text_folder(spark, f"{scratch}/numbered")
+        assert sorted(map(tuple, lines.collect())) == [("c.csv", 0, "z"), ("day 1/a+b.csv", 0, "x"), ("day 1/a+b.csv", 1, ""), ("day 1/a+b.csv", 2, "y")]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
