@@ -7,6 +7,7 @@ raised once and cleared once, whatever is restarted or replayed in between.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,11 +35,12 @@ def outage_steps(known: DataFrame, heard: DataFrame, times: list[int], limit_min
 
     ``known`` has ``sensor``, ``last_valid`` and ``alert`` of every sensor
     heard of before; ``heard`` has ``sensor``, ``place`` and ``last_valid``,
-    the latest valid reading delivered by the file time at that place in
+    the times of valid readings delivered by the file time at that place in
     ``times``, which ascend.
 
     Between two files that bring a sensor's readings it can only fall silent,
-    not return.  So each such stretch needs its first silent file time alone.
+    not return.  So each such stretch needs its first silent file time alone,
+    and stretches without silence before or in them need no further look.
     """
     kept = F.split(F.lit(",".join(map(str, times))), ",").cast("array<bigint>")
     before = known.select("sensor", F.lit(0).alias("place"), "last_valid", "alert")
@@ -49,13 +51,15 @@ def outage_steps(known: DataFrame, heard: DataFrame, times: list[int], limit_min
     after = F.coalesce(F.lead("place").over(order), F.lit(len(times)))
     steps = steps.select("sensor", "place", F.max("last_valid").over(order).alias("last_valid"), "alert", after.alias("after"))
     own = F.slice(kept, F.col("place") + 1, F.col("after") - F.col("place"))
-    silent = F.get(F.filter(own, lambda t: t > F.col("last_valid") + 60 * limit_minutes), 0)
+    heard_until = F.col("last_valid") + 60 * limit_minutes
+    silent = F.when(F.get(kept, F.col("after") - 1) > heard_until, F.get(F.filter(own, lambda t: t > heard_until), 0))
     steps = steps.withColumns({"at": F.get(kept, "place"), "silent": silent})
 
     # An alert from before stands on a sensor's first row only.
     was_silent = F.col("alert").isNotNull() | F.lag("silent").over(order).isNotNull()
     at_once = F.coalesce(F.col("silent") == F.col("at"), F.lit(False))
     steps = steps.withColumns({"was_silent": was_silent, "at_once": at_once})
+    steps = steps.where(F.col("was_silent") | F.col("silent").isNotNull() | (F.col("after") == len(times)))
     raised = F.when(F.col("silent").isNotNull() & ~(F.col("was_silent") & F.col("at_once")), F.struct(F.col("silent").alias("raised_at"), "last_valid"))
     steps = steps.withColumn("raised", raised)
     steps = steps.withColumn("current", F.last(F.coalesce("raised", "alert"), ignorenulls=True).over(order))
@@ -84,16 +88,17 @@ def take_files(lines: DataFrame, output: str, batch_id: int, limit_minutes: int
     known = spark.createDataFrame([], STEP_SCHEMA) if not earlier else spark.read.schema(STEP_SCHEMA).parquet(f"{root}/epoch={earlier[-1]}").where("is_last")
     clock = known.agg(F.max("clock")).first()[0]
 
-    # One number per file of the batch, whose files the trigger bounds.
-    delivered = lines.select(delivered_seconds("file_name").alias("t")).where("t is not null").distinct().toArrow()["t"].to_pylist()
-    if not delivered:
+    # One row per file of the batch, whose files the trigger bounds.
+    files = lines.select("file_name").distinct().select("file_name", delivered_seconds("file_name").alias("t")).where("t is not null").toArrow().to_pylist()
+    if not files:
         return
-    times = sorted(t for t in delivered if clock is None or t > clock) or [clock]
+    times = sorted({f["t"] for f in files if clock is None or f["t"] > clock}) or [clock]
     place = {t: i for i, t in enumerate(times)}
-    places = F.broadcast(spark.createDataFrame([(t, place.get(t, 0)) for t in delivered], "t bigint, place int"))
+    placed = pa.table({"file_name": [f["file_name"] for f in files], "place": pa.array([place.get(f["t"], 0) for f in files], pa.int32())})
+    places = F.broadcast(spark.createDataFrame(placed))
     readings = instant_readings(lines).where(range_rule("intensity").isNotNull())
-    heard = readings.select("sensor", delivered_seconds("file_name").alias("t"), F.unix_seconds("instant").alias("at")).groupBy("sensor", "t").agg(F.max("at").alias("last_valid"))
-    steps = outage_steps(known, heard.join(places, "t").select("sensor", "place", "last_valid"), times, limit_minutes)
+    heard = readings.join(places, "file_name").select("sensor", "place", F.unix_seconds("instant").alias("last_valid"))
+    steps = outage_steps(known, heard, times, limit_minutes)
     write_batch(steps.where(F.col("is_last") | (F.size("changes") > 0)).withColumn("clock", F.lit(times[-1]).cast("long")), root, batch_id)
 
 
