@@ -75,6 +75,15 @@ def test_levels_are_medians_over_the_citys(spark):
     assert [tuple(r) for r in found] == [("a", DAY, 0.5), ("b", DAY, 1.5), ("b", dt.date(2023, 5, 3), 1.0)]
 
 
+def test_medians_keep_no_values_in_memory(spark):
+    """Of an even number of readings, some of them equal, the middle two count."""
+    rows = [("a", v) for v in (1, 1, 2, 5, 9, 9)] + [("b", v) for v in (4, 4, 4, 8)]
+    readings = spark.createDataFrame([(s, dt.datetime(2023, 5, 1, 8), v) for s, v in rows], "sensor string, time timestamp_ntz, intensity long")
+    found = levels.daily_levels(readings)
+    assert {r.sensor: r.level for r in found.collect()} == {"a": 3.5 / 3.75, "b": 4 / 3.75}
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_shifts_in_the_stored_feed(spark, sf01):
     """The feed holds no lasting changes, so hardly any sensor has one."""
     lines = spark.read.parquet(f"{sf01}/traffic_lines.parquet")

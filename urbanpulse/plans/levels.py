@@ -17,6 +17,19 @@ SHORTEST_LEVEL, LEVEL_CHANGE = 7, 0.25
 PERIOD = (dt.date(2023, 5, 1), dt.date(2023, 5, 31))
 
 
+def _medians(counted: DataFrame) -> DataFrame:
+    """Per sensor and date, the ``median`` of intensities that each occur ``copies`` times.
+
+    Sorted rows give it as they pass, so no task keeps the values of its sensors.
+    """
+    day = Window.partitionBy("sensor", "date")
+    upto = F.sum("copies").over(day.orderBy("intensity").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counted.select("sensor", "date", "intensity", "copies", upto.alias("upto"), F.sum("copies").over(day).alias("n"))
+    # The middle one, or of an even number the middle two.
+    middle = placed.where((2 * F.col("upto") >= F.col("n")) & (2 * (F.col("upto") - F.col("copies")) <= F.col("n")))
+    return middle.groupBy("sensor", "date").agg((F.min("intensity") / 2 + F.max("intensity") / 2).alias("median"))
+
+
 def daily_levels(readings: DataFrame, period: tuple[dt.date, dt.date] = PERIOD) -> DataFrame:
     """Per sensor and date of ``period`` (both ends included): its median over the mean median of all sensors.
 
@@ -28,7 +41,7 @@ def daily_levels(readings: DataFrame, period: tuple[dt.date, dt.date] = PERIOD)
     dated = readings.select("sensor", F.col("time").cast("date").alias("date"), "intensity")
     dated = dated.where(F.col("date").between(*map(F.lit, period)) & F.col("intensity").isNotNull())
     counted = dated.groupBy("sensor", "date", "intensity").agg(F.count("*").alias("copies"))
-    medians = counted.groupBy("sensor", "date").agg(F.percentile("intensity", 0.5, F.col("copies")).alias("median"))
+    medians = _medians(counted)
     # One row per date of the period.
     city = F.broadcast(medians.groupBy("date").agg(F.avg("median").alias("city")))
     return medians.join(city, "date").select("sensor", "date", F.try_divide("median", "city").alias("level")).where("level is not null")
